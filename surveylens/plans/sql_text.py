@@ -20,9 +20,14 @@ def case_map(expr: str, mapping: dict, otherwise: str = "NULL") -> str:
     return f"(CASE {expr} {whens} ELSE {otherwise} END)"
 
 
+def is_nan(expr: str) -> str:
+    """NaN test by the value's text; column statistics that leave NaN out cannot fold it away."""
+    return f"(CAST({expr} AS VARCHAR) IN ('nan', '-nan'))"
+
+
 def no_nan(expr: str) -> str:
     """The double value with NaN as NULL."""
-    return f"(CASE WHEN isnan({expr}) THEN NULL ELSE {expr} END)"
+    return f"(CASE WHEN {is_nan(expr)} THEN NULL ELSE {expr} END)"
 
 
 def round_even(expr: str, decimals: int) -> str:

@@ -69,7 +69,7 @@ def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
         .option("enforceSchema", False).csv(path)
     )
-    cleaned = raw.toDF(*[c.strip().lstrip("﻿") for c in raw.columns])
+    cleaned = raw.toDF(*[c.strip().lstrip("\ufeff") for c in raw.columns])
     _require(cleaned, spec.SURVEY_ANSWER_COLUMNS, f"CSV at {path}")
     tokens = F.array(*[F.lit(t) for t in spec.MISSING_TOKENS])
     out = []

@@ -301,3 +301,30 @@ def campaign_report_rows(raw: DataFrame) -> DataFrame:
     """Report rows with campaign and UTC submission month, in the per-campaign layout."""
     report = clean_for_reports(raw, carry=["campaign_id", "submitted_at", "response_id", "revision"])
     return report.withColumn("month", utc_month(F.col("submitted_at"))).select(*CAMPAIGN_REPORT_COLUMNS)
+
+
+def write_campaign_reports(rows: DataFrame, out_path: str, partitions: int | None = None) -> None:
+    """Write report rows partitioned by campaign_id and month.
+
+    Rows are range-partitioned on (campaign_id, month, response_id): a hot
+    campaign-month is split across several tasks instead of landing in one,
+    and each task writes to only a few partition folders.
+    """
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartitionByRange(n, "campaign_id", "month", "response_id")
+     .write.mode("overwrite").partitionBy("campaign_id", "month").parquet(out_path))
+
+
+def read_campaign_reports(spark: SparkSession, out_path: str) -> DataFrame:
+    df = spark.read.parquet(out_path)
+    return df.select(F.col("campaign_id").cast("bigint"), F.col("month").cast("date"),
+                     *[c for c in CAMPAIGN_REPORT_COLUMNS if c not in ("campaign_id", "month")])
+
+
+def campaign_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report rows written partitioned by campaign and submission month, then read back."""
+    from surveylens.session import work_path
+
+    out = work_path(spark, "tables", "campaign_reports", unique=True)
+    write_campaign_reports(campaign_report_rows(survey_responses(spark, data_dir)), out)
+    return read_campaign_reports(spark, out)

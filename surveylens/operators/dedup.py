@@ -18,8 +18,15 @@ def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in [order] + rest]).select(*df.columns)
 
 
-def first_received(df: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """One row per ``key``: the one first in ``order`` (ascending); ties resolve on the other columns."""
+def first_received(df: DataFrame, key: str, order: list[str], count_as: str | None = None) -> DataFrame:
+    """One row per ``key``: the one first in ``order`` (ascending); ties resolve on the other columns.
+
+    With ``count_as``, the number of rows of the key is added in the same aggregation.
+    """
     rest = [c for c in df.columns if c != key and c not in order]
-    best = F.min(F.struct(*[F.col(c) for c in order + rest])).alias("_best")
-    return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in order + rest]).select(*df.columns)
+    aggs = [F.min(F.struct(*[F.col(c) for c in order + rest])).alias("_best")]
+    if count_as:
+        aggs.append(F.count(F.lit(1)).alias(count_as))
+    out = df.groupBy(key).agg(*aggs).select(key, *[F.col(f"_best.{c}").alias(c) for c in order + rest],
+                                            *([count_as] if count_as else []))
+    return out.select(*df.columns, *([count_as] if count_as else []))

@@ -64,10 +64,12 @@ class ForestBundle:
 
     def predict(self, features: DataFrame, output: str = "predicted") -> DataFrame:
         """Scale, assemble and predict; adds ``output`` with the predicted label."""
-        scaled = apply_scaler(features, self.stats, self.feature_order)
+        kept = {c: f"_in_{i}" for i, c in enumerate(features.columns)}
+        carried = features.select(*[F.col(c).alias(k) for c, k in kept.items()],
+                                  *[F.col(f) for f in self.feature_order])
+        scaled = apply_scaler(carried, self.stats, self.feature_order)
         out = self.pipeline.transform(scaled)
-        keep = [c for c in features.columns] + [F.col("_predicted").alias(output)]
-        return out.select(*keep)
+        return out.select(*[F.col(k).alias(c) for c, k in kept.items()], F.col("_predicted").alias(output))
 
     def save(self, path: str) -> str:
         spark = SparkSession.getActiveSession()

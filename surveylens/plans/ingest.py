@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +29,10 @@ from surveylens import spec
 from surveylens.session import work_path
 from surveylens.sources import export_manifest, survey_csv_lines
 
-# One field: a double-quoted run (with "" for a quote) or any text without a comma,
+# One field: a double-quoted run (with "" for a quote) or any text without a comma, matched
+# possessively (no backtracking into long fields),
 # preceded by the line start or a comma and followed by a comma or the line end.
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)(?=,|$)'
+FIELD_PATTERN = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,]*+)(?=,|$)'
 
 INGEST_COLUMNS = ["export_file", "line_no"] + spec.SURVEY_ANSWER_COLUMNS
 
@@ -54,6 +56,7 @@ class IngestResult:
     survey: DataFrame        # typed survey rows
     quarantine: DataFrame    # lines not loaded, with reason
     missing: DataFrame       # announced files with no lines
+    parsed: DataFrame        # data lines joined to their headers, shared by the first two
 
 
 def announced_files(manifest: DataFrame) -> DataFrame:
@@ -67,7 +70,10 @@ def announced_files(manifest: DataFrame) -> DataFrame:
 def parse_exports(manifest: DataFrame, lines: DataFrame) -> IngestResult:
     """Parse the lines of announced files into the typed survey, quarantine and missing-file tables."""
     files = announced_files(manifest)
-    announced = lines.join(files.select("export_file"), "export_file", "left_semi")
+    # Lines are hash-partitioned by file once: parsing runs in parallel, and each file's
+    # header lands in the same partition as its data lines, so the header join needs no
+    # further exchange.
+    announced = lines.join(files.select("export_file"), "export_file", "left_semi").repartition("export_file")
     parsed = announced.select(
         "export_file", "line_no", fields_of(_clean_line(F.col("line"), F.col("line_no"))).alias("fields"),
         (F.trim(_clean_line(F.col("line"), F.col("line_no"))) == "").alias("blank"))
@@ -77,7 +83,9 @@ def parse_exports(manifest: DataFrame, lines: DataFrame) -> IngestResult:
                  lambda c: F.array_contains(F.col("fields"), c)).alias("header_ok"))
     data = parsed.where((F.col("line_no") > 1) & ~F.col("blank")).join(headers, "export_file")
     n_fields, n_header = F.size("fields"), F.size("header")
-    fits = F.col("header_ok") & (n_fields == n_header)
+    # Written as a difference so the optimizer keeps export_file as the only join key, which the
+    # repartition above already satisfies.
+    fits = F.col("header_ok") & ((n_fields - n_header) == 0)
     tokens = F.array(*[F.lit(t) for t in spec.MISSING_TOKENS])
     values = []
     for c in spec.SURVEY_ANSWER_COLUMNS:
@@ -95,14 +103,19 @@ def parse_exports(manifest: DataFrame, lines: DataFrame) -> IngestResult:
         "export_file", F.lit(1).cast("bigint").alias("line_no"), F.lit("bad_header").alias("reason"),
         F.size("header").cast("int").alias("n_fields"))
     missing = files.join(lines.select("export_file").distinct(), "export_file", "left_anti")
-    return IngestResult(survey, bad_lines.unionByName(bad_headers), missing)
+    return IngestResult(survey, bad_lines.unionByName(bad_headers), missing, data)
 
 
 def write_ingest(result: IngestResult, out_dir: str) -> dict[str, str]:
     """Write the survey, quarantine and missing-file tables under ``out_dir``."""
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("survey", "quarantine", "missing_exports")}
-    result.survey.write.mode("overwrite").parquet(paths["survey"])
-    result.quarantine.write.mode("overwrite").parquet(paths["quarantine"])
+    # The split lines feed both the survey and the quarantine: parse them once.
+    parsed = result.parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        result.survey.write.mode("overwrite").parquet(paths["survey"])
+        result.quarantine.write.mode("overwrite").parquet(paths["quarantine"])
+    finally:
+        parsed.unpersist()
     result.missing.write.mode("overwrite").parquet(paths["missing_exports"])
     return paths
 

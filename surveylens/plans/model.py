@@ -19,6 +19,7 @@ import json
 import threading
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
@@ -111,13 +112,19 @@ def fit_forest(labelled: DataFrame, params: ForestParams = ForestParams()) -> Fo
         .select(*KEYS, "_features", "_label_index")
         .repartition(n, *KEYS).sortWithinPartitions(*KEYS)
     )
+    # Trees are grown level by level, each level one pass over the rows: keep them cached.
+    ready = ready.persist(StorageLevel.MEMORY_AND_DISK)
     forest = RandomForestClassifier(
         featuresCol="_features", labelCol="_label_index", predictionCol="_prediction",
         rawPredictionCol="_raw", probabilityCol="_probability",
         numTrees=params.num_trees, seed=params.seed, featureSubsetStrategy=params.features_per_split,
         maxDepth=params.max_depth, maxBins=params.max_bins, minInstancesPerNode=params.min_instances_per_node,
         impurity="gini", bootstrap=True, maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10,
-    ).fit(ready)
+    )
+    try:
+        forest = forest.fit(ready)
+    finally:
+        ready.unpersist()
     decoder = IndexToString(inputCol="_prediction", outputCol="_predicted", labels=list(indexer.labels))
     pipeline = PipelineModel(stages=[assembler, forest, decoder])
     return ForestBundle(stats, list(spec.FEATURE_ORDER), list(indexer.labels), pipeline, params)

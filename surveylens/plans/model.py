@@ -80,7 +80,6 @@ class ForestBundle:
         meta = {"feature_order": self.feature_order, "labels": self.labels, "params": self.params.__dict__}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").json(
             f"{path}/meta")
-        self.path = path
         return path
 
     @staticmethod
@@ -156,7 +155,7 @@ def fitted_forest(spark: SparkSession, data_dir: str, params: ForestParams = For
             bundle = ForestBundle.load(spark, path)
         else:
             bundle = fit_forest(labelled_features(spark, data_dir), params)
-            bundle.save(path)
+            bundle.path = bundle.save(path)
         _FITTED[key] = bundle
         return bundle
 

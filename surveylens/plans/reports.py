@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from surveylens import spec
 from surveylens.functions import category_rank, fixed_text, severity_tag, utc_month
 from surveylens.operators import share_within
-from surveylens.plans.cleaning import REPORT_COLUMNS, clean_for_reports
+from surveylens.plans.cleaning import clean_for_reports
 from surveylens.sources import survey_responses
 
 MEASURES = ["age", "height", "weight", "bmi"]
@@ -286,10 +286,29 @@ def dashboard_panels(report: DataFrame) -> DataFrame:
     )
 
 
+def write_dashboard(report: DataFrame, out_dir: str) -> dict[str, str]:
+    """The dashboard job: write the cleaned report once, then every panel and the segment check from it.
+
+    The report table is written first and read back, so the panels scan the
+    compact cleaned columns instead of re-cleaning raw answers, and the lineage
+    to the raw scan is cut. Empty gender segments are written beside the panels.
+    """
+    spark = report.sparkSession
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("report", "panels", "segments")}
+    report.write.mode("overwrite").parquet(paths["report"])
+    cleaned = spark.read.parquet(paths["report"])
+    gender_presence(cleaned).write.mode("overwrite").parquet(paths["segments"])
+    dashboard_panels(cleaned).write.mode("overwrite").parquet(paths["panels"])
+    return paths
+
+
 def survey_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dashboard panel's numbers in one long table, from one cleaned scan."""
-    cols = ["gender", "weight_level", "weight_group", "family_history", "activity"] + MEASURES
-    return dashboard_panels(_report(spark, data_dir, sorted(set(cols), key=REPORT_COLUMNS.index)))
+    """Every dashboard panel's numbers in one long table, from one cleaned and written report."""
+    from surveylens.session import work_path
+
+    paths = write_dashboard(_report(spark, data_dir, carry=spec.SURVEY_KEY_COLUMNS),
+                            work_path(spark, "tables", "dashboard", unique=True))
+    return spark.read.parquet(paths["panels"])
 
 
 CAMPAIGN_REPORT_COLUMNS = ["campaign_id", "month", "response_id", "revision", "gender", "age",

@@ -96,3 +96,62 @@ def out_of_form_range_responses(spark: SparkSession, data_dir: str) -> DataFrame
     report = clean_for_reports(survey_responses(spark, data_dir), carry=spec.SURVEY_KEY_COLUMNS,
                                columns=[n for n, _, _ in spec.FORM_LIMITS])
     return out_of_form_range(report)
+
+
+# Body-mass bands of the World Health Organization adult classification (kg/m², lower bound
+# inclusive), mapped to the dashboard's weight groups: below 18.5 underweight, 18.5 normal,
+# 25 overweight, 30 obesity class I, 35 class II, 40 class III.
+BMI_BANDS = [(18.5, "Peso Abaixo"), (25.0, "Peso Normal"), (30.0, "Sobrepeso"), (35.0, "Obesidade I"),
+             (40.0, "Obesidade II"), (None, "Obesidade III")]
+
+
+def bmi_band(bmi):
+    """Band of a BMI value: the dashboard group for the lighter bands, the obesity level above 30."""
+    out = None
+    for upper, name in BMI_BANDS:
+        cond = bmi < F.lit(upper) if upper is not None else F.lit(True)
+        out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
+    return F.when(bmi.isNull(), F.lit(None).cast("string")).otherwise(out)
+
+
+def recorded_band(level, group):
+    """The band a recorded level claims: its group, except that obesity keeps its class."""
+    return F.when(group == F.lit("Obesidade"), level).otherwise(group)
+
+
+def label_bmi_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign, rows whose recorded weight level disagrees with the BMI band of their measures.
+
+    A campaign whose labels often disagree with the measured body-mass index
+    points at a mislabelled delivery before it reaches training.
+    """
+    report = clean_for_reports(survey_responses(spark, data_dir), carry=["campaign_id"],
+                               columns=["weight_level", "weight_group", "bmi"])
+    checked = report.where(F.col("weight_level").isNotNull() & F.col("bmi").isNotNull()).select(
+        "campaign_id",
+        (recorded_band(F.col("weight_level"), F.col("weight_group")) != bmi_band(F.col("bmi"))).alias("disagrees"))
+    return (
+        checked.groupBy("campaign_id")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if("disagrees").alias("n_disagree"))
+        .withColumn("disagree_share", F.col("n_disagree") / F.col("n_rows"))
+        .orderBy(F.desc("disagree_share"), "campaign_id")
+    )
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign, how many rows arrive more than a day, a week and a month after submission.
+
+    The shares size the watermark of the streaming day counts: rows later than
+    the watermark are dropped there.
+    """
+    delay = (F.unix_micros("received_at") - F.unix_micros("submitted_at")) / F.lit(86_400_000_000.0)
+    rows = survey_responses(spark, data_dir).select("campaign_id", delay.alias("delay_days"))
+    return (
+        rows.groupBy("campaign_id")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.count("delay_days").alias("n_submitted"),
+             F.count_if(F.col("delay_days") > 1).alias("n_after_1_day"),
+             F.count_if(F.col("delay_days") > 7).alias("n_after_7_days"),
+             F.count_if(F.col("delay_days") > 30).alias("n_after_30_days"),
+             F.max("delay_days").alias("max_delay_days"))
+        .orderBy("campaign_id")
+    )

@@ -66,3 +66,25 @@ SELECT respondent_id, max(n) AS n_responses, max(weight_level) FILTER (WHERE a =
   max(weight_level) FILTER (WHERE b = 1) AS last_level
 FROM k WHERE n >= 2 GROUP BY respondent_id
 """
+
+_BAND = ("CASE WHEN bmi < 18.5 THEN 'Peso Abaixo' WHEN bmi < 25.0 THEN 'Peso Normal' WHEN bmi < 30.0 THEN 'Sobrepeso' "
+         "WHEN bmi < 35.0 THEN 'Obesidade I' WHEN bmi < 40.0 THEN 'Obesidade II' ELSE 'Obesidade III' END")
+
+LABEL_BMI_DISAGREEMENT_SQL = f"""
+WITH r AS ({REPORT_ROWS_SQL}), c AS (
+  SELECT campaign_id,
+    (CASE WHEN weight_group = 'Obesidade' THEN weight_level ELSE weight_group END) <> {_BAND} AS disagrees
+  FROM r WHERE weight_level IS NOT NULL AND bmi IS NOT NULL)
+SELECT campaign_id, count(*) AS n_rows, count(*) FILTER (WHERE disagrees) AS n_disagree,
+  count(*) FILTER (WHERE disagrees) / count(*) AS disagree_share
+FROM c GROUP BY campaign_id
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = """
+WITH d AS (SELECT campaign_id, (epoch_us(received_at) - epoch_us(submitted_at)) / 86400000000.0 AS delay_days
+           FROM survey_responses)
+SELECT campaign_id, count(*) AS n_rows, count(delay_days) AS n_submitted,
+  count(*) FILTER (WHERE delay_days > 1) AS n_after_1_day, count(*) FILTER (WHERE delay_days > 7) AS n_after_7_days,
+  count(*) FILTER (WHERE delay_days > 30) AS n_after_30_days, max(delay_days) AS max_delay_days
+FROM d GROUP BY campaign_id
+"""

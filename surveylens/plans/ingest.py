@@ -46,6 +46,20 @@ def fields_of(line: Column) -> Column:
     ).otherwise(f))
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    """Lines spread over at least the cluster's parallelism before parsing.
+
+    Large inputs already arrive in many file splits and are parsed where they
+    are read. A small input stored as one split is spread round-robin (not by
+    file, so one huge export cannot land in one task); the header join then
+    shuffles by file on its own, where adaptive execution can split a skewed file.
+    """
+    parallelism = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < parallelism:
+        return lines.repartition(parallelism)
+    return lines
+
+
 def _clean_line(line: Column, line_no: Column) -> Column:
     no_cr = F.regexp_replace(line, "\r$", "")
     return F.when(line_no == 1, F.regexp_replace(no_cr, "^\ufeff", "")).otherwise(no_cr)
@@ -70,10 +84,7 @@ def announced_files(manifest: DataFrame) -> DataFrame:
 def parse_exports(manifest: DataFrame, lines: DataFrame) -> IngestResult:
     """Parse the lines of announced files into the typed survey, quarantine and missing-file tables."""
     files = announced_files(manifest)
-    # Lines are hash-partitioned by file once: parsing runs in parallel, and each file's
-    # header lands in the same partition as its data lines, so the header join needs no
-    # further exchange.
-    announced = lines.join(files.select("export_file"), "export_file", "left_semi").repartition("export_file")
+    announced = _spread(lines.join(files.select("export_file"), "export_file", "left_semi"))
     parsed = announced.select(
         "export_file", "line_no", fields_of(_clean_line(F.col("line"), F.col("line_no"))).alias("fields"),
         (F.trim(_clean_line(F.col("line"), F.col("line_no"))) == "").alias("blank"))
@@ -83,8 +94,7 @@ def parse_exports(manifest: DataFrame, lines: DataFrame) -> IngestResult:
                  lambda c: F.array_contains(F.col("fields"), c)).alias("header_ok"))
     data = parsed.where((F.col("line_no") > 1) & ~F.col("blank")).join(headers, "export_file")
     n_fields, n_header = F.size("fields"), F.size("header")
-    # Written as a difference so the optimizer keeps export_file as the only join key, which the
-    # repartition above already satisfies.
+    # Written as a difference so the optimizer keeps export_file as the only join key.
     fits = F.col("header_ok") & ((n_fields - n_header) == 0)
     tokens = F.array(*[F.lit(t) for t in spec.MISSING_TOKENS])
     values = []

@@ -96,9 +96,12 @@ class ForestBundle:
 def fit_forest(labelled: DataFrame, params: ForestParams = ForestParams()) -> ForestBundle:
     """Fit scaler and forest on the training side of ``labelled`` (which carries ``is_test``).
 
-    Training rows are hash-partitioned by key into a fixed number of
-    partitions and sorted within them, so a refit with the same seed and data
-    draws the same bootstrap samples and gives the same trees.
+    Training rows are spread round-robin over a fixed number of partitions
+    (Spark sorts each map partition before a round-robin exchange, so the
+    placement repeats on a rerun or task retry) and sorted by key within them,
+    so a refit with the same seed and data draws the same bootstrap samples and
+    gives the same trees. Round-robin rather than hashing the key keeps many
+    copies of one answer sheet from piling into a single partition.
     """
     spark = labelled.sparkSession
     train = labelled.where(~F.col("is_test"))
@@ -109,7 +112,7 @@ def fit_forest(labelled: DataFrame, params: ForestParams = ForestParams()) -> Fo
     ready = (
         indexer.transform(assembler.transform(apply_scaler(train, stats)))
         .select(*KEYS, "_features", "_label_index")
-        .repartition(n, *KEYS).sortWithinPartitions(*KEYS)
+        .repartition(n).sortWithinPartitions(*KEYS)
     )
     # Trees are grown level by level, each level one pass over the rows: keep them cached.
     ready = ready.persist(StorageLevel.MEMORY_AND_DISK)

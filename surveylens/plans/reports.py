@@ -325,12 +325,15 @@ def campaign_report_rows(raw: DataFrame) -> DataFrame:
 def write_campaign_reports(rows: DataFrame, out_path: str, partitions: int | None = None) -> None:
     """Write report rows partitioned by campaign_id and month.
 
-    Rows are range-partitioned on (campaign_id, month, response_id): a hot
-    campaign-month is split across several tasks instead of landing in one,
-    and each task writes to only a few partition folders.
+    Rows are range-partitioned on (campaign_id, month, response_id, row id): a
+    hot campaign-month is split across several tasks instead of landing in
+    one, and each task writes to only a few partition folders.
     """
     n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (rows.repartitionByRange(n, "campaign_id", "month", "response_id")
+    # The row id breaks ties between copies of one answer sheet, so even a sheet delivered
+    # many times is split by the range partitioner; it depends only on the input split.
+    (rows.withColumn("_row", F.monotonically_increasing_id())
+     .repartitionByRange(n, "campaign_id", "month", "response_id", "_row").drop("_row")
      .write.mode("overwrite").partitionBy("campaign_id", "month").parquet(out_path))
 
 

@@ -28,6 +28,7 @@ CASES = [
     ("campaign_overall_means", reports_sql.CAMPAIGN_OVERALL_MEANS_SQL),
     ("bmi_range_by_level_and_campaign", reports_sql.BMI_RANGE_BY_LEVEL_AND_CAMPAIGN_SQL),
     ("survey_dashboard", reports_sql.SURVEY_DASHBOARD_SQL),
+    ("campaign_report_tables", reports_sql.CAMPAIGN_REPORT_TABLES_SQL),
 ]
 
 

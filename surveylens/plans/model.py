@@ -221,6 +221,18 @@ def forest_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_trees int, feature_names array<string>, classes array<string>, standardized array<string>")
 
 
+def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impurity-based importance of each of the 20 features in the fitted forest, summing to 1.
+
+    Shows how much the model leans on body-mass index, which is itself
+    derived from two other features.
+    """
+    bundle = fitted_forest(spark, data_dir)
+    importances = bundle.pipeline.stages[1].featureImportances.toArray().tolist()
+    rows = [(f, i + 1, float(v)) for i, (f, v) in enumerate(zip(bundle.feature_order, importances))]
+    return spark.createDataFrame(rows, "feature string, position int, importance double")
+
+
 def predict_holdout_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted weight label of every test row."""
     return holdout_predictions(spark, data_dir)

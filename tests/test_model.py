@@ -68,3 +68,10 @@ def test_cleaned_survey_row_scores_like_its_request(spark, data_dir):
     feats = requests.encode_requests(row).first()
     assert [feats[c] for c in spec.FEATURE_ORDER][:4] == [1, 25.0, 1.70, 75.0]
     assert bundle.predict(requests.encode_requests(row)).first()["predicted"] in spec.MODEL_LEVEL_ORDER
+
+
+def test_feature_importance_covers_all_features(spark, data_dir):
+    rows = model.forest_feature_importance(spark, data_dir).collect()
+    assert [r["feature"] for r in rows] == spec.FEATURE_ORDER
+    assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
+    assert max(rows, key=lambda r: r["importance"])["feature"] in ("bmi", "weight")

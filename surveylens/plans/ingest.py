@@ -122,11 +122,11 @@ def write_ingest(result: IngestResult, out_dir: str) -> dict[str, str]:
     # The split lines feed both the survey and the quarantine: parse them once.
     parsed = result.parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        result.survey.write.mode("overwrite").parquet(paths["survey"])
-        result.quarantine.write.mode("overwrite").parquet(paths["quarantine"])
+        result.survey.write.parquet(paths["survey"])
+        result.quarantine.write.parquet(paths["quarantine"])
     finally:
         parsed.unpersist()
-    result.missing.write.mode("overwrite").parquet(paths["missing_exports"])
+    result.missing.write.parquet(paths["missing_exports"])
     return paths
 
 

@@ -74,11 +74,11 @@ class ForestBundle:
 
     def save(self, path: str) -> str:
         spark = SparkSession.getActiveSession()
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        self.pipeline.write().save(f"{path}/pipeline")
         spark.createDataFrame(self.stats.rows(), "feature string, position int, n_values long, mean double, scale double") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{path}/scaler")
+            .coalesce(1).write.parquet(f"{path}/scaler")
         meta = {"feature_order": self.feature_order, "labels": self.labels, "params": self.params.__dict__}
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").json(
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.json(
             f"{path}/meta")
         return path
 

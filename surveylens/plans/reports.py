@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylens import spec
-from surveylens.functions import category_rank, fixed_text, severity_tag, utc_month
+from surveylens.functions import category_rank, fixed_text, recode_or_null, severity_tag, utc_month
 from surveylens.operators import share_within
 from surveylens.plans.cleaning import clean_for_reports
+from surveylens.session import work_path
 from surveylens.sources import survey_responses
 
 MEASURES = ["age", "height", "weight", "bmi"]
@@ -159,8 +160,6 @@ def summary_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display severity colour of each row's model label."""
-    from surveylens.functions import recode_or_null
-
     raw = survey_responses(spark, data_dir)
     label = recode_or_null(spec.MODEL_LEVEL_LABELS, "Obesity")
     return raw.select("response_id", "revision", label.alias("label")).withColumn(
@@ -295,17 +294,15 @@ def write_dashboard(report: DataFrame, out_dir: str) -> dict[str, str]:
     """
     spark = report.sparkSession
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("report", "panels", "segments")}
-    report.write.mode("overwrite").parquet(paths["report"])
+    report.write.parquet(paths["report"])
     cleaned = spark.read.parquet(paths["report"])
-    gender_presence(cleaned).write.mode("overwrite").parquet(paths["segments"])
-    dashboard_panels(cleaned).write.mode("overwrite").parquet(paths["panels"])
+    gender_presence(cleaned).write.parquet(paths["segments"])
+    dashboard_panels(cleaned).write.parquet(paths["panels"])
     return paths
 
 
 def survey_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dashboard panel's numbers in one long table, from one cleaned and written report."""
-    from surveylens.session import work_path
-
     paths = write_dashboard(_report(spark, data_dir, carry=spec.SURVEY_KEY_COLUMNS),
                             work_path(spark, "tables", "dashboard", unique=True))
     return spark.read.parquet(paths["panels"])
@@ -334,7 +331,7 @@ def write_campaign_reports(rows: DataFrame, out_path: str, partitions: int | Non
     # many times is split by the range partitioner; it depends only on the input split.
     (rows.withColumn("_row", F.monotonically_increasing_id())
      .repartitionByRange(n, "campaign_id", "month", "response_id", "_row").drop("_row")
-     .write.mode("overwrite").partitionBy("campaign_id", "month").parquet(out_path))
+     .write.partitionBy("campaign_id", "month").parquet(out_path))
 
 
 def read_campaign_reports(spark: SparkSession, out_path: str) -> DataFrame:
@@ -345,8 +342,6 @@ def read_campaign_reports(spark: SparkSession, out_path: str) -> DataFrame:
 
 def campaign_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report rows written partitioned by campaign and submission month, then read back."""
-    from surveylens.session import work_path
-
     out = work_path(spark, "tables", "campaign_reports", unique=True)
     write_campaign_reports(campaign_report_rows(survey_responses(spark, data_dir)), out)
     return read_campaign_reports(spark, out)

@@ -172,9 +172,9 @@ FROM r WHERE weight_level IS NOT NULL AND bmi IS NOT NULL GROUP BY campaign_id,
 
 SURVEY_DASHBOARD_SQL = f"""
 WITH r AS ({REPORT_ROWS_SQL}), m AS ({_SEGMENT_MEANS}),
-g AS ({GENDER_SHARE_BY_LEVEL_SQL.replace('WITH r AS', 'WITH r2 AS', 1).replace(' FROM r WHERE', ' FROM r2 WHERE')}),
-h AS ({HISTORY_SHARE_BY_GROUP_SQL.replace('WITH r AS', 'WITH r2 AS', 1).replace(' FROM r WHERE', ' FROM r2 WHERE')}),
-a AS ({ACTIVITY_BY_GROUP_SQL.replace('WITH r AS', 'WITH r2 AS', 1).replace(' FROM r WHERE', ' FROM r2 WHERE')})
+g AS (SELECT * FROM ({GENDER_SHARE_BY_LEVEL_SQL}) x),
+h AS (SELECT * FROM ({HISTORY_SHARE_BY_GROUP_SQL}) x),
+a AS (SELECT * FROM ({ACTIVITY_BY_GROUP_SQL}) x)
 SELECT CASE WHEN segment = 'all' THEN 'overall' ELSE 'gender' END AS panel, segment, category, n_rows, value,
   CASE WHEN segment = 'all' THEN 1 ELSE {_GENDER_RANK} END AS sort_rank
 FROM m UNPIVOT (value FOR category IN (mean_age AS 'age', mean_height AS 'height', mean_weight AS 'weight', mean_bmi AS 'bmi'))

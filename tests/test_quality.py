@@ -45,6 +45,9 @@ def test_merge_laws(spark, sf001, scratch):
     assert ta.count() == ta.select("response_id").distinct().count()
     assert ta.exceptAll(tb).count() == 0 and tb.exceptAll(ta).count() == 0
     assert ta.exceptAll(revisions.current_rows(raw)).count() == 0
+    # Earlier versions stay on disk; only the newest version of each bucket is read.
+    buckets = [d for d in os.listdir(a) if d.startswith("key_bucket=")]
+    assert any(len([v for v in os.listdir(os.path.join(a, d)) if v.startswith("version=")]) > 1 for d in buckets)
 
 
 def _exact_rank_ok(values, value, p, n, tol):

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from surveylens import spec
-from surveylens.plans import ingest
+from surveylens.plans import ingest, ingest_sql
+from tests.compare import assert_same, duck
 
 
 def _expected(data_dir):
@@ -75,3 +76,9 @@ def test_quoted_fields(spark):
     df = spark.createDataFrame([('a,"b,c","d""e",,"",NA',), (",,",), ('x',)], "line string")
     got = [r[0] for r in df.select(ingest.fields_of(df["line"])).collect()]
     assert got == [["a", "b,c", 'd"e', "", "", "NA"], ["", "", ""], ["x"]]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_missing_exports_match_sql(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    assert_same(ingest.missing_exports(spark, data_dir), duck(data_dir), ingest_sql.MISSING_EXPORTS_SQL)

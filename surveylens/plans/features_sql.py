@@ -1,4 +1,4 @@
-"""Reference SQL of the feature jobs, over the landed tables as views."""
+"""Cross-check SQL of the feature jobs, over the landed tables as views."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL of the report jobs, over the landed tables as views.
+"""Cross-check SQL of the report jobs, over the landed tables as views.
 
 Each constant is one standalone query whose result equals the Spark job of
 the same name; the tests run both and compare.

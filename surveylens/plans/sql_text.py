@@ -1,6 +1,6 @@
-"""Small builders of standard SQL text used by the reference queries.
+"""Small builders of standard SQL text used by the cross-check queries.
 
-The reference queries restate each job in plain SQL over the landed tables,
+The cross-check queries restate each job in plain SQL over the landed tables,
 for checking the Spark plans against an independent engine. These helpers
 keep the code lists in one place: they render them from ``spec``.
 """

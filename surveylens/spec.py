@@ -161,7 +161,7 @@ MISSING_TOKENS = [
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
-# Holdout split: seed and test share of the reference training run.
+# Holdout split: seed and test share (an 80/20 split) of model training.
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2
 

@@ -1,4 +1,4 @@
-"""Feature jobs against their reference SQL, plus split and scaler properties."""
+"""Feature jobs against their cross-check SQL, plus split and scaler properties."""
 
 from __future__ import annotations
 

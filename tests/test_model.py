@@ -57,7 +57,7 @@ def test_score_requests_one_row_per_request(spark, data_dir):
 
 
 def test_cleaned_survey_row_scores_like_its_request(spark, data_dir):
-    # A request equal in answers to a cleaned survey row gets that row's features.
+    # A made-up request for the test; equal in answers to a cleaned survey row, it gets that row's features.
     bundle = model.fitted_forest(spark, data_dir)
     row = (spark.createDataFrame(
         [(1, "Masculino", 25.0, 1.70, 75.0, "Sim", "Sim", 2.0, 3.0, "Não", "Sim", 2.0, "Sim", 1.0, 1.0, "Não",

@@ -1,4 +1,4 @@
-"""Quality, revision and approximate jobs: reference SQL where exact, brute force where approximate."""
+"""Quality, revision and approximate jobs: cross-check SQL where exact, brute force where approximate."""
 
 from __future__ import annotations
 

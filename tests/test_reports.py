@@ -1,4 +1,4 @@
-"""Report jobs against their reference SQL, on the test tables and on the dirty copy."""
+"""Report jobs against their cross-check SQL, on the test tables and on the dirty copy."""
 
 from __future__ import annotations
 

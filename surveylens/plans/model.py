@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import json
 import threading
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -58,6 +59,7 @@ class ForestBundle:
     pipeline: PipelineModel
     params: ForestParams = field(default_factory=ForestParams)
     path: str | None = None
+    pending_save: Future | None = field(default=None, repr=False, compare=False)
 
     @property
     def n_trees(self) -> int:
@@ -72,9 +74,16 @@ class ForestBundle:
         out = self.pipeline.transform(scaled)
         return out.select(*[F.col(k).alias(c) for c, k in kept.items()], F.col("_predicted").alias(output))
 
-    def save(self, path: str) -> str:
-        spark = SparkSession.getActiveSession()
-        self.pipeline.write().save(f"{path}/pipeline")
+    def saved_path(self) -> str:
+        """The storage folder of this bundle, once its save has finished (raises if it failed)."""
+        if self.pending_save is not None:
+            self.pending_save.result()
+        return self.path
+
+    def save(self, path: str, spark: SparkSession | None = None) -> str:
+        """Write pipeline, scaler statistics and metadata under ``path`` (which must not exist)."""
+        spark = spark or SparkSession.getActiveSession()
+        self.pipeline.write().session(spark).save(f"{path}/pipeline")
         spark.createDataFrame(self.stats.rows(), "feature string, position int, n_values long, mean double, scale double") \
             .coalesce(1).write.parquet(f"{path}/scaler")
         meta = {"feature_order": self.feature_order, "labels": self.labels, "params": self.params.__dict__}
@@ -135,6 +144,7 @@ def fit_forest(labelled: DataFrame, params: ForestParams = ForestParams()) -> Fo
 # ---------------------------------------------------------------- one fit per session and table set
 
 _LOCK = threading.Lock()
+_SAVER = ThreadPoolExecutor(max_workers=2, thread_name_prefix="forest-save")
 _FITTED: dict[tuple, ForestBundle] = {}
 
 
@@ -158,7 +168,10 @@ def fitted_forest(spark: SparkSession, data_dir: str, params: ForestParams = For
             bundle = ForestBundle.load(spark, path)
         else:
             bundle = fit_forest(labelled_features(spark, data_dir), params)
-            bundle.path = bundle.save(path)
+            # Writing the trees runs as its own Spark job on a background thread, next to the
+            # evaluation jobs; readers of the saved copy wait for it through ``saved_path``.
+            bundle.path = path
+            bundle.pending_save = _SAVER.submit(bundle.save, path, spark)
         _FITTED[key] = bundle
         return bundle
 
@@ -191,6 +204,7 @@ def evaluation_numbers(spark: SparkSession, data_dir: str) -> dict:
         F.avg(F.col("correct").cast("double"))).first()[0]
     counts["n_trees"] = bundle.n_trees
     counts["n_features"] = len(bundle.feature_order)
+    bundle.saved_path()
     return counts
 
 

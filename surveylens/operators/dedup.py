@@ -15,7 +15,8 @@ def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """One row per ``key``: the one with the highest ``order``; ties resolve on the other columns."""
     rest = [c for c in df.columns if c not in (key, order)]
     best = F.max(F.struct(F.col(order), *[F.col(c) for c in rest])).alias("_best")
-    return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in [order] + rest]).select(*df.columns)
+    picked = df.groupBy(key).agg(best)
+    return picked.select(key, *[F.col(f"_best.{c}").alias(c) for c in [order] + rest]).select(*df.columns)
 
 
 def first_received(df: DataFrame, key: str, order: list[str], count_as: str | None = None) -> DataFrame:

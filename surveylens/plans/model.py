@@ -84,8 +84,8 @@ class ForestBundle:
         """Write pipeline, scaler statistics and metadata under ``path`` (which must not exist)."""
         spark = spark or SparkSession.getActiveSession()
         self.pipeline.write().session(spark).save(f"{path}/pipeline")
-        spark.createDataFrame(self.stats.rows(), "feature string, position int, n_values long, mean double, scale double") \
-            .coalesce(1).write.parquet(f"{path}/scaler")
+        stats_schema = "feature string, position int, n_values long, mean double, scale double"
+        spark.createDataFrame(self.stats.rows(), stats_schema).coalesce(1).write.parquet(f"{path}/scaler")
         meta = {"feature_order": self.feature_order, "labels": self.labels, "params": self.params.__dict__}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.json(
             f"{path}/meta")

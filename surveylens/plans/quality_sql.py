@@ -23,18 +23,18 @@ MISSING_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
     for c in _ALL)
 
 REPEATED_RESPONSE_ROWS_SQL = f"""
-WITH d AS (SELECT response_id, revision, count(*) AS n FROM survey_responses GROUP BY ALL)
 SELECT response_id, CAST(sum(n) AS BIGINT) AS n_rows, count(DISTINCT revision) AS n_versions,
   CAST(sum(n) - count(*) AS BIGINT) AS n_exact_repeats, max(revision) AS latest_revision
 FROM (SELECT {', '.join(_ALL)}, count(*) AS n FROM survey_responses GROUP BY ALL) d
 GROUP BY response_id HAVING sum(n) > 1
 """
 
+_OUT_OF_RANGE = ", ".join(
+    f"CASE WHEN {n} IS NOT NULL AND ({n} < {lo} OR {n} > {hi}) THEN {quote(n)} END" for n, lo, hi in spec.FORM_LIMITS)
+
 OUT_OF_FORM_RANGE_RESPONSES_SQL = f"""
 WITH r AS ({REPORT_ROWS_SQL}), f AS (
-  SELECT response_id, revision, list_filter([{', '.join(
-    f"CASE WHEN {n} IS NOT NULL AND ({n} < {lo} OR {n} > {hi}) THEN {quote(n)} END" for n, lo, hi in spec.FORM_LIMITS)}],
-    lambda x: x IS NOT NULL) AS failing_fields FROM r)
+  SELECT response_id, revision, list_filter([{_OUT_OF_RANGE}], lambda x: x IS NOT NULL) AS failing_fields FROM r)
 SELECT * FROM f WHERE len(failing_fields) > 0
 """
 

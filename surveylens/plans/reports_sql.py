@@ -177,7 +177,8 @@ h AS (SELECT * FROM ({HISTORY_SHARE_BY_GROUP_SQL}) x),
 a AS (SELECT * FROM ({ACTIVITY_BY_GROUP_SQL}) x)
 SELECT CASE WHEN segment = 'all' THEN 'overall' ELSE 'gender' END AS panel, segment, category, n_rows, value,
   CASE WHEN segment = 'all' THEN 1 ELSE {_GENDER_RANK} END AS sort_rank
-FROM m UNPIVOT (value FOR category IN (mean_age AS 'age', mean_height AS 'height', mean_weight AS 'weight', mean_bmi AS 'bmi'))
+FROM m UNPIVOT (value FOR category IN
+  (mean_age AS 'age', mean_height AS 'height', mean_weight AS 'weight', mean_bmi AS 'bmi'))
 UNION ALL
 SELECT 'level_gender', weight_level, gender, n_rows, share, sort_rank FROM g
 UNION ALL

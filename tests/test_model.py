@@ -36,8 +36,9 @@ def test_summary_and_recall(spark, data_dir):
 def test_refit_gives_same_predictions(spark, data_dir):
     labelled = model.labelled_features(spark, data_dir)
     params = model.ForestParams(num_trees=10, max_depth=8)
-    a = model.fit_forest(labelled, params).predict(labelled.where("is_test")).select("response_id", "revision", "predicted")
-    b = model.fit_forest(labelled, params).predict(labelled.where("is_test")).select("response_id", "revision", "predicted")
+    test = labelled.where("is_test")
+    a = model.fit_forest(labelled, params).predict(test).select("response_id", "revision", "predicted")
+    b = model.fit_forest(labelled, params).predict(test).select("response_id", "revision", "predicted")
     assert a.exceptAll(b).count() == 0
 
 

@@ -64,12 +64,16 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_responses(raw: DataFrame) -> DataFrame:
     """Response ids with more than one row: rows, versions, exact repeats, latest revision.
 
-    One aggregation keyed by response_id; distinct whole rows are counted
-    exactly over a struct of all columns.
+    Most answer sheets arrive once, so a count keyed by response_id over that
+    one column (combined on the map side) first finds the repeated sheets; only
+    their rows, found by a semi-join, go through the wide aggregation that
+    counts distinct whole rows exactly over a struct of all columns.
     """
+    repeated = raw.groupBy("response_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    rows = raw.join(repeated.select("response_id"), "response_id", "left_semi")
     whole_row = F.struct(*[F.col(f"`{c}`") for c in raw.columns])
     return (
-        raw.groupBy("response_id")
+        rows.groupBy("response_id")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("revision").alias("n_versions"),
              F.count_distinct(whole_row).alias("_distinct"), F.max("revision").alias("latest_revision"))
         .where(F.col("n_rows") > 1)

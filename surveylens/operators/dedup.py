@@ -45,10 +45,13 @@ def latest_per_key(df: DataFrame, key: str, order: str, split_unique: bool = Tru
 
 
 def first_received(df: DataFrame, key: str, order: list[str], count_as: str | None = None,
-                   split_unique: bool = True) -> DataFrame:
+                   split_unique: bool = False) -> DataFrame:
     """One row per ``key``: the one first in ``order`` (ascending); ties resolve on the other columns.
 
-    With ``count_as``, the number of rows of the key is added.
+    With ``count_as``, the number of rows of the key is added. The repeated-key
+    split is off by default here: request rows feed wide validation
+    expressions, and the split's joins make the optimizer's constraint
+    inference grow sharply once such a plan is joined or unioned again.
     """
     rest = [c for c in df.columns if c != key and c not in order]
     best = F.min(F.struct(*[F.col(c) for c in order + rest]))

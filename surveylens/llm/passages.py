@@ -25,6 +25,8 @@ from surveylens.session import checkpoint_dir
 WINDOW = 13
 #: Words in the runs whose hashes serve as anchors.
 RUN = 5
+#: Keys of documents that are sent to every task at most.
+MOST_KEYS = 2_000_000
 
 
 def _rolled(hashed: np.ndarray, size: int) -> np.ndarray:
@@ -101,15 +103,19 @@ def _suspects(text: Column, anchors: Column) -> Column:
     return of(text, anchors)
 
 
-def _without(text: Column, firsts: Column) -> Column:
-    """Each text without the words of the windows that start at ``firsts``: word counts and the SHA-256 of the words left."""
+def _without(text: Column, firsts: Column, copy: Column) -> Column:
+    """Each text without the words of the windows that start at ``firsts``: word counts and the SHA-256 of the words left.
+
+    A ``copy`` loses every word if it is long enough to hold a window.
+    """
 
     @F.arrow_udf("struct<n_words:long,n_removed:long,kept_sha256:string>")
-    def of(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, starts in parts:
+    def of(parts: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, starts, copies in parts:
             total, removed, digests, at = [], [], [], 0
             for piece in words.slices(texts):
                 own = starts.slice(at, len(piece))
+                whole = copies.slice(at, len(piece)).to_numpy(zero_copy_only=False)
                 at += len(piece)
                 split = words.split(piece)
                 begins = own.flatten().to_numpy(zero_copy_only=False) + np.repeat(
@@ -117,37 +123,62 @@ def _without(text: Column, firsts: Column) -> Column:
                 change = np.zeros(len(split.codes) + 1, np.int64)
                 np.add.at(change, begins, 1)
                 np.add.at(change, begins + WINDOW, -1)
-                kept = np.cumsum(change)[:-1] == 0
+                n = np.diff(split.starts)
+                kept = (np.cumsum(change)[:-1] == 0) & ~np.repeat(whole & (n >= WINDOW), n)
                 before = np.concatenate([[0], np.cumsum(kept)])[split.starts]
                 spelled = split.vocabulary.take(pa.array(split.codes[kept]))
                 joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(before, pa.int32()), spelled), " ")
-                n = np.diff(split.starts)
                 total.append(n)
                 removed.append(n - np.diff(before))
                 digests += [hashlib.sha256(x.as_buffer()).hexdigest() for x in joined]
             join = lambda x: pa.array(np.concatenate(x) if x else np.zeros(0, np.int64), pa.int64())
             yield pa.StructArray.from_arrays([join(total), join(removed), pa.array(digests, pa.string())], ["n_words", "n_removed", "kept_sha256"])
 
-    return of(text, firsts)
+    return of(text, firsts, copy)
+
+
+def _split(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose (key, content) is among ``keys``, and the others.
+
+    Up to ``MOST_KEYS`` keys are sent to every task, so that only the texts in
+    question are shuffled later; beyond that both sides are shuffled.
+    """
+    on = ["key", "content"]
+    chosen = keys.select(*on)
+    if keys.count() <= MOST_KEYS:
+        chosen = F.broadcast(chosen)
+    return rows.join(chosen, on, "left_semi"), rows.join(chosen, on, "left_anti")
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``n_words``, ``n_removed``, and ``kept_sha256`` of the words left, joined by one space.
 
     Windows are judged on the texts as they come in, not on what is left of them.
-    Null and short texts lose nothing; rows that share a key count as one document
-    towards others; rows without a key neither lose words nor take them from others.
+    A copy of an earlier text loses all its words at once and takes no part in the
+    comparison. Null and short texts lose nothing; rows that share a key take no
+    words from each other; rows without a key neither lose words nor take them.
     """
     checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    known = rows.where(F.col("key").isNotNull())
-    named = known.select("key", F.explode(_anchors(F.col("text"))).alias("anchor"))
-    shared = named.groupBy("anchor").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("anchor")
-    suspected = named.join(shared, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors")).checkpoint()
-    windows = (known.join(suspected, "key").select("key", F.explode(_suspects(F.col("text"), F.col("anchors"))).alias("w"))
-               .select("key", "w.first", "w.anchor", "w.window"))
+    rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("content"), F.col(text).alias("text"))
+    known = rows.where(F.col("key").isNotNull() & F.col("text").isNotNull())
+    equal = known.groupBy("content").agg(F.min("key").alias("low"), F.max("key").alias("high")).checkpoint()
+    copies = (known.select("key", "content").join(equal.where("low < high"), "content").where("low < key")
+              .select("key", "content").distinct())
+
+    named = known.select("content", F.explode(_anchors(F.col("text"))).alias("anchor"))
+    shared = named.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a < b").select("anchor")
+    suspected = (named.join(shared, "anchor").groupBy("content").agg(F.collect_set("anchor").alias("anchors"))
+                 .join(equal, "content").select(F.col("low").alias("key"), "content", "anchors").checkpoint())
+    windows = (_split(known, suspected)[0].join(suspected, ["key", "content"])
+               .select("key", "content", F.explode(_suspects(F.col("text"), F.col("anchors"))).alias("w"))
+               .select("key", "content", "w.first", "w.anchor", "w.window"))
     earliest = windows.groupBy("anchor", "window").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    repeated = (windows.join(earliest, ["anchor", "window"]).where("low < key")
-                .groupBy("key").agg(F.collect_set("first").alias("firsts")).checkpoint())
-    judged = rows.join(repeated, "key", "left").select("key", _without(F.col("text"), F.col("firsts")).alias("left"))
+    repeated = (windows.join(earliest.drop("high"), ["anchor", "window"]).where("low < key")
+                .groupBy("key", "content").agg(F.collect_set("first").alias("firsts")))
+    marks = repeated.withColumn("copy", F.lit(False)).unionByName(
+        copies.withColumn("firsts", F.array().cast("array<int>")).withColumn("copy", F.lit(True))).checkpoint()
+
+    marked, clean = _split(rows, marks)
+    judged = marked.join(marks, ["key", "content"]).select("key", _without(F.col("text"), F.col("firsts"), F.col("copy")).alias("left")).unionByName(
+        clean.select("key", _without(F.col("text"), F.array().cast("array<int>"), F.lit(False)).alias("left")))
     return judged.select(F.col("key").alias(key), "left.n_words", "left.n_removed", "left.kept_sha256")

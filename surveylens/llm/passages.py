@@ -73,8 +73,8 @@ def _anchors(text: Column) -> Column:
 
 
 def _suspects(text: Column, anchors: Column) -> Column:
-    """The windows of each text whose anchor is among ``anchors``: first word, anchor and hash."""
-    kind = "array<struct<first:int,anchor:long,window:long>>"
+    """The windows of each text whose anchor is among ``anchors``: first word and hash."""
+    kind = "array<struct<first:int,window:long>>"
 
     @F.arrow_udf(kind)
     def of(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -90,15 +90,15 @@ def _suspects(text: Column, anchors: Column) -> Column:
                 owner = np.repeat(np.arange(len(piece)), pc.fill_null(own.value_lengths(), 0).to_numpy(zero_copy_only=False))
                 pair = lambda d, a: words.mixed(a + d.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
                 hit = np.isin(pair(doc, anchor), pair(owner, wanted))
-                doc, first, anchor = doc[hit], first[hit], anchor[hit]
+                doc, first = doc[hit], first[hit]
                 rows = pa.StructArray.from_arrays(
-                    [pa.array((first - split.starts[doc]).astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(rolled[first].view(np.int64))],
-                    ["first", "anchor", "window"])
+                    [pa.array((first - split.starts[doc]).astype(np.int32)), pa.array(rolled[first].view(np.int64))],
+                    ["first", "window"])
                 found.append(_lists(doc, rows, len(piece)))
             yield pa.concat_arrays(found) if found else pa.array([], pa.list_(rows_type()))
 
     def rows_type() -> pa.DataType:
-        return pa.struct([("first", pa.int32()), ("anchor", pa.int64()), ("window", pa.int64())])
+        return pa.struct([("first", pa.int32()), ("window", pa.int64())])
 
     return of(text, anchors)
 
@@ -161,19 +161,20 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("content"), F.col(text).alias("text"))
     known = rows.where(F.col("key").isNotNull() & F.col("text").isNotNull())
-    equal = known.groupBy("content").agg(F.min("key").alias("low"), F.max("key").alias("high")).checkpoint()
-    copies = (known.select("key", "content").join(equal.where("low < high"), "content").where("low < key")
-              .select("key", "content").distinct())
-
-    named = known.select("content", F.explode(_anchors(F.col("text"))).alias("anchor"))
-    shared = named.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a < b").select("anchor")
-    suspected = (named.join(shared, "anchor").groupBy("content").agg(F.collect_set("anchor").alias("anchors"))
-                 .join(equal, "content").select(F.col("low").alias("key"), "content", "anchors").checkpoint())
-    windows = (_split(known, suspected)[0].join(suspected, ["key", "content"])
+    equal = known.groupBy("content").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    copies = (known.select("key", "content").join(equal, "content").where("low < key")
+              .select("key", "content").distinct().checkpoint())
+    originals = _split(known, copies)[1]
+
+    named = originals.select("key", F.explode(_anchors(F.col("text"))).alias("anchor"))
+    shared = named.groupBy("anchor").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("anchor")
+    suspected = (named.join(shared, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
+                 .join(originals.select("key", "content").distinct(), "key").checkpoint())
+    windows = (_split(originals, suspected)[0].join(suspected, ["key", "content"])
                .select("key", "content", F.explode(_suspects(F.col("text"), F.col("anchors"))).alias("w"))
-               .select("key", "content", "w.first", "w.anchor", "w.window"))
-    earliest = windows.groupBy("anchor", "window").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    repeated = (windows.join(earliest.drop("high"), ["anchor", "window"]).where("low < key")
+               .select("key", "content", "w.first", "w.window"))
+    earliest = windows.groupBy("window").agg(F.min("key").alias("low"))
+    repeated = (windows.join(earliest, "window").where("low < key")
                 .groupBy("key", "content").agg(F.collect_set("first").alias("firsts")))
     marks = repeated.withColumn("copy", F.lit(False)).unionByName(
         copies.withColumn("firsts", F.array().cast("array<int>")).withColumn("copy", F.lit(True))).checkpoint()

@@ -11,15 +11,17 @@ removed.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveylens.llm import words
+from surveylens.llm.fuse_filter import FuseFilter
 from surveylens.session import checkpoint_dir
 
 WINDOW = 13
@@ -27,6 +29,8 @@ WINDOW = 13
 RUN = 5
 #: Keys of documents that are sent to every task at most.
 MOST_KEYS = 2_000_000
+#: Shared anchors that go into a filter for every task at most (nine bits each); more are joined to the documents.
+MOST_ANCHORS = 16_000_000
 
 
 def _rolled(hashed: np.ndarray, size: int) -> np.ndarray:
@@ -72,33 +76,52 @@ def _anchors(text: Column) -> Column:
     return of(text)
 
 
-def _suspects(text: Column, anchors: Column) -> Column:
-    """The windows of each text whose anchor is among ``anchors``: first word and hash."""
-    kind = "array<struct<first:int,window:long>>"
+_PLACES = "array<struct<first:int,window:long>>"
+_PLACE = pa.struct([("first", pa.int32()), ("window", pa.int64())])
 
-    @F.arrow_udf(kind)
+
+def _paired(doc: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    return words.mixed(anchor + doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def _hashed(texts: pa.Array, wanted: Callable[[np.ndarray, np.ndarray, int, int], np.ndarray]) -> pa.Array:
+    """First word and hash of each text's windows for whose document, anchor and place in ``texts`` ``wanted`` is true."""
+    found, at = [pa.array([], pa.list_(_PLACE))], 0
+    for piece in words.slices(texts):
+        split = words.split(piece)
+        doc, first, anchor, hashed = _windows(split)
+        hit = wanted(doc, anchor, at, len(piece))
+        at += len(piece)
+        doc, first = doc[hit], first[hit]
+        window = _rolled(hashed, WINDOW)[first] if len(first) else np.zeros(0, np.uint64)
+        rows = pa.StructArray.from_arrays([pa.array((first - split.starts[doc]).astype(np.int32)), pa.array(window.view(np.int64))], fields=list(_PLACE))
+        found.append(_lists(doc, rows, len(piece)))
+    return pa.concat_arrays(found)
+
+
+def _windows_by_filter(text: Column, shared: Broadcast) -> Column:
+    """The windows of each text whose anchor may be in the filter ``shared``."""
+
+    @F.arrow_udf(_PLACES)
+    def of(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in parts:
+            yield _hashed(texts, lambda doc, anchor, at, size: shared.value.may_hold(anchor))
+
+    return of(text)
+
+
+def _windows_by_list(text: Column, anchors: Column) -> Column:
+    """The windows of each text whose anchor is in the row's ``anchors``."""
+
+    @F.arrow_udf(_PLACES)
     def of(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, shared in parts:
-            found, at = [], 0
-            for piece in words.slices(texts):
-                own = shared.slice(at, len(piece))
-                at += len(piece)
-                split = words.split(piece)
-                doc, first, anchor, hashed = _windows(split)
-                rolled = _rolled(hashed, WINDOW)
-                wanted = own.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-                owner = np.repeat(np.arange(len(piece)), pc.fill_null(own.value_lengths(), 0).to_numpy(zero_copy_only=False))
-                pair = lambda d, a: words.mixed(a + d.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-                hit = np.isin(pair(doc, anchor), pair(owner, wanted))
-                doc, first = doc[hit], first[hit]
-                rows = pa.StructArray.from_arrays(
-                    [pa.array((first - split.starts[doc]).astype(np.int32)), pa.array(rolled[first].view(np.int64))],
-                    ["first", "window"])
-                found.append(_lists(doc, rows, len(piece)))
-            yield pa.concat_arrays(found) if found else pa.array([], pa.list_(rows_type()))
-
-    def rows_type() -> pa.DataType:
-        return pa.struct([("first", pa.int32()), ("window", pa.int64())])
+        for texts, lists in parts:
+            def listed(doc: np.ndarray, anchor: np.ndarray, at: int, size: int, lists: pa.Array = lists) -> np.ndarray:
+                own = lists.slice(at, size)
+                owner = np.repeat(np.arange(size), pc.fill_null(own.value_lengths(), 0).to_numpy(zero_copy_only=False))
+                return np.isin(_paired(doc, anchor), _paired(owner, own.flatten().to_numpy(zero_copy_only=False).view(np.uint64)))
+
+            yield _hashed(texts, listed)
 
     return of(text, anchors)
 
@@ -150,7 +173,7 @@ def _split(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.join(chosen, on, "left_semi"), rows.join(chosen, on, "left_anti")
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", most_anchors: int = MOST_ANCHORS) -> DataFrame:
     """One row per document: ``n_words``, ``n_removed``, and ``kept_sha256`` of the words left, joined by one space.
 
     Windows are judged on the texts as they come in, not on what is left of them.
@@ -168,11 +191,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     named = originals.select("key", F.explode(_anchors(F.col("text"))).alias("anchor"))
     shared = named.groupBy("anchor").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("anchor")
-    suspected = (named.join(shared, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
-                 .join(originals.select("key", "content").distinct(), "key").checkpoint())
-    windows = (_split(originals, suspected)[0].join(suspected, ["key", "content"])
-               .select("key", "content", F.explode(_suspects(F.col("text"), F.col("anchors"))).alias("w"))
-               .select("key", "content", "w.first", "w.window"))
+    shared = shared.checkpoint()
+    if shared.count() <= most_anchors:
+        kept = FuseFilter.build(shared.toArrow()["anchor"].to_numpy().view(np.uint64))
+        places = _windows_by_filter(F.col("text"), docs.sparkSession.sparkContext.broadcast(kept))
+        windows = originals.select("key", "content", F.explode(places).alias("w"))
+    else:
+        suspected = named.join(shared, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
+        windows = (originals.join(suspected, "key")
+                   .select("key", "content", F.explode(_windows_by_list(F.col("text"), F.col("anchors"))).alias("w")))
+    windows = windows.select("key", "content", "w.first", "w.window")
     earliest = windows.groupBy("window").agg(F.min("key").alias("low"))
     repeated = (windows.join(earliest, "window").where("low < key")
                 .groupBy("key", "content").agg(F.collect_set("first").alias("firsts")))

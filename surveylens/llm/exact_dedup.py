@@ -70,8 +70,9 @@ def deduplicate(snapshot: DataFrame, batch: DataFrame, key: str = "doc_id", text
     shared = exact.unionByName(screened.where("NOT known").drop("known")).where("n > 1").checkpoint()
 
     texts = snapshot.select(F.col(key).alias("key"), content.alias("bytes")).unionByName(batch.select(F.col(key).alias("key"), content.alias("bytes")))
-    suspects = texts.withColumn("digest", digest(F.col("bytes"))).join(shared.select("digest"), "digest")
-    by_bytes = suspects.groupBy("digest", "bytes").agg(F.max("key").alias("keep"), F.count(F.lit(1)).alias("n"))
+    # Copies are combined before the shuffle, so a large group of them reaches it as a few rows.
+    by_bytes = (texts.withColumn("digest", digest(F.col("bytes"))).groupBy("digest", "bytes")
+                .agg(F.max("key").alias("keep"), F.count(F.lit(1)).alias("n")).join(shared.select("digest"), "digest"))
     clashes = by_bytes.groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("digest").checkpoint()
     found = marked.join(shared, "digest", "left")
     if not clashes.isEmpty():

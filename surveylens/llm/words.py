@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes handled at once inside a task; one longer document forms its own slice.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 _PLACES = 256
 COEFFICIENTS = np.random.default_rng(20240229).integers(1, 2**63, _PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 

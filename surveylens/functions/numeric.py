@@ -27,3 +27,9 @@ def round_to_whole(c: Column) -> Column:
 def body_mass_index(weight: Column, height: Column) -> Column:
     """weight / height^2; null when either is null or the height is 0."""
     return F.try_divide(weight, height * height)
+
+
+def number_or_null(text: Column) -> Column:
+    """The number that ``text`` writes in decimal or scientific notation; null for other text, such as ``25f`` or ``inf``."""
+    written = text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z")
+    return F.when(written, text.try_cast("double"))

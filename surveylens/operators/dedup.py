@@ -2,14 +2,8 @@
 
 Both operators reduce with ``max``/``min`` over a struct whose first fields
 are the ordering key: an associative aggregate that Spark combines on the map
-side, so a key with millions of rows costs one partial row per map task.
-
-Repeats are usually rare, so by default only the repeated keys take that wide
-reduction: a count over the key column alone (narrow, map-side combined)
-finds them, rows of single-row keys pass straight through an anti-join, and
-rows of repeated keys go through a semi-join to the reduction. The repeated
-key set is small, so adaptive execution broadcasts it when its measured size
-allows and joins by shuffle otherwise.
+side, so a key with millions of rows costs one partial row per map task. The
+input is read once and shuffled once.
 """
 
 from __future__ import annotations
@@ -18,41 +12,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _one_per_key(df: DataFrame, key: str, best: Column, fields: list[str], count_as: str | None,
-                 split_unique: bool) -> DataFrame:
-    out_cols = [*df.columns, *([count_as] if count_as else [])]
+def _one_per_key(df: DataFrame, key: str, best: Column, fields: list[str], count_as: str | None) -> DataFrame:
+    counted = [F.count(F.lit(1)).alias(count_as)] if count_as else []
+    picked = df.groupBy(key).agg(best.alias("_best"), *counted)
+    named = picked.select(key, *[F.col(f"_best.{c}").alias(c) for c in fields], *([count_as] if count_as else []))
+    return named.select(*df.columns, *([count_as] if count_as else []))
 
-    def reduce(rows: DataFrame) -> DataFrame:
-        aggs = [best.alias("_best")] + ([F.count(F.lit(1)).alias(count_as)] if count_as else [])
-        picked = rows.groupBy(key).agg(*aggs)
-        return picked.select(key, *[F.col(f"_best.{c}").alias(c) for c in fields],
-                             *([count_as] if count_as else [])).select(*out_cols)
 
-    if not split_unique:
-        return reduce(df)
-    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
-    single = df.join(repeated, key, "left_anti")
-    if count_as:
-        single = single.withColumn(count_as, F.lit(1).cast("bigint"))
-    return single.select(*out_cols).unionByName(reduce(df.join(repeated, key, "left_semi")))
-
-
-def latest_per_key(df: DataFrame, key: str, order: str, split_unique: bool = True) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """One row per ``key``: the one with the highest ``order``; ties resolve on the other columns."""
     rest = [c for c in df.columns if c not in (key, order)]
     best = F.max(F.struct(F.col(order), *[F.col(c) for c in rest]))
-    return _one_per_key(df, key, best, [order] + rest, None, split_unique)
+    return _one_per_key(df, key, best, [order] + rest, None)
 
 
-def first_received(df: DataFrame, key: str, order: list[str], count_as: str | None = None,
-                   split_unique: bool = False) -> DataFrame:
+def first_received(df: DataFrame, key: str, order: list[str], count_as: str | None = None) -> DataFrame:
     """One row per ``key``: the one first in ``order`` (ascending); ties resolve on the other columns.
 
-    With ``count_as``, the number of rows of the key is added. The repeated-key
-    split is off by default here: request rows feed wide validation
-    expressions, and the split's joins make the optimizer's constraint
-    inference grow sharply once such a plan is joined or unioned again.
+    With ``count_as``, the number of rows of the key is added.
     """
     rest = [c for c in df.columns if c != key and c not in order]
     best = F.min(F.struct(*[F.col(c) for c in order + rest]))
-    return _one_per_key(df, key, best, order + rest, count_as, split_unique)
+    return _one_per_key(df, key, best, order + rest, count_as)

@@ -26,13 +26,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylens import spec
+from surveylens.functions.numeric import number_or_null
 from surveylens.session import work_path
 from surveylens.sources import export_manifest, survey_csv_lines
 
 # One field: a double-quoted run (with "" for a quote) or any text without a comma, matched
 # possessively (no backtracking into long fields),
 # preceded by the line start or a comma and followed by a comma or the line end.
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,]*+)(?=,|$)'
+FIELD_PATTERN = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,]*+)(?=,|\z)'
 
 INGEST_COLUMNS = ["export_file", "line_no"] + spec.SURVEY_ANSWER_COLUMNS
 
@@ -42,26 +43,12 @@ def fields_of(line: Column) -> Column:
     raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, lambda f: F.when(
         (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
-        F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"'),
+        F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
     ).otherwise(f))
 
 
-def _spread(lines: DataFrame) -> DataFrame:
-    """Lines spread over at least the cluster's parallelism before parsing.
-
-    Large inputs already arrive in many file splits and are parsed where they
-    are read. A small input stored as one split is spread round-robin (not by
-    file, so one huge export cannot land in one task); the header join then
-    shuffles by file on its own, where adaptive execution can split a skewed file.
-    """
-    parallelism = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < parallelism:
-        return lines.repartition(parallelism)
-    return lines
-
-
 def _clean_line(line: Column, line_no: Column) -> Column:
-    no_cr = F.regexp_replace(line, "\r$", "")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
     return F.when(line_no == 1, F.regexp_replace(no_cr, "^\ufeff", "")).otherwise(no_cr)
 
 
@@ -81,35 +68,44 @@ def announced_files(manifest: DataFrame) -> DataFrame:
                 F.col("_first.exported_at").alias("exported_at"), "n_announcements")
 
 
-def parse_exports(manifest: DataFrame, lines: DataFrame) -> IngestResult:
-    """Parse the lines of announced files into the typed survey, quarantine and missing-file tables."""
+def parse_exports(manifest: DataFrame, lines: DataFrame, earlier_headers: DataFrame | None = None) -> IngestResult:
+    """Parse the lines of announced files into the typed survey, quarantine and missing-file tables.
+
+    Data lines of a file without a usable header are quarantined with the reason
+    ``bad_header``. ``earlier_headers`` holds header lines that an earlier call
+    already reported on; they only serve to read the data lines given now.
+    """
     files = announced_files(manifest)
-    announced = _spread(lines.join(files.select("export_file"), "export_file", "left_semi"))
+    fresh = lines.withColumn("fresh", F.lit(True))
+    if earlier_headers is not None:
+        fresh = fresh.unionByName(earlier_headers.withColumn("fresh", F.lit(False)))
+    announced = fresh.join(files.select("export_file"), "export_file", "left_semi")
     parsed = announced.select(
-        "export_file", "line_no", fields_of(_clean_line(F.col("line"), F.col("line_no"))).alias("fields"),
+        "export_file", "line_no", "fresh", fields_of(_clean_line(F.col("line"), F.col("line_no"))).alias("fields"),
         (F.trim(_clean_line(F.col("line"), F.col("line_no"))) == "").alias("blank"))
     headers = parsed.where(F.col("line_no") == 1).select(
-        "export_file", F.col("fields").alias("header"),
+        "export_file", F.col("fresh").alias("new_header"), F.col("fields").alias("header"),
         F.forall(F.array(*[F.lit(c) for c in spec.SURVEY_ANSWER_COLUMNS]),
                  lambda c: F.array_contains(F.col("fields"), c)).alias("header_ok"))
-    data = parsed.where((F.col("line_no") > 1) & ~F.col("blank")).join(headers, "export_file")
+    data = parsed.where((F.col("line_no") > 1) & ~F.col("blank")).join(headers, "export_file", "left")
+    usable = F.coalesce("header_ok", F.lit(False))
     n_fields, n_header = F.size("fields"), F.size("header")
     # Written as a difference so the optimizer keeps export_file as the only join key.
-    fits = F.col("header_ok") & ((n_fields - n_header) == 0)
+    fits = usable & ((n_fields - n_header) == 0)
     tokens = F.array(*[F.lit(t) for t in spec.MISSING_TOKENS])
     values = []
     for c in spec.SURVEY_ANSWER_COLUMNS:
         v = F.element_at(F.col("fields"), F.array_position(F.col("header"), c).cast("int"))
         v = F.when(F.array_contains(tokens, v), F.lit(None).cast("string")).otherwise(v)
         if c in spec.SURVEY_NUMERIC_COLUMNS:
-            v = F.nanvl(v.try_cast("double"), F.lit(None).cast("double"))
+            v = number_or_null(v)
         values.append(v.alias(c))
     survey = data.where(fits).select("export_file", "line_no", *values)
-    bad_lines = data.where(~fits & F.col("header_ok")).select(
+    bad_lines = data.where(~fits).select(
         "export_file", "line_no",
-        F.when(n_fields < n_header, F.lit("too_few_fields")).otherwise(F.lit("too_many_fields")).alias("reason"),
+        F.when(~usable, F.lit("bad_header")).when(n_fields < n_header, F.lit("too_few_fields")).otherwise(F.lit("too_many_fields")).alias("reason"),
         n_fields.cast("int").alias("n_fields"))
-    bad_headers = headers.where(~F.col("header_ok")).select(
+    bad_headers = headers.where(~F.col("header_ok") & F.col("new_header")).select(
         "export_file", F.lit(1).cast("bigint").alias("line_no"), F.lit("bad_header").alias("reason"),
         F.size("header").cast("int").alias("n_fields"))
     missing = files.join(lines.select("export_file").distinct(), "export_file", "left_anti")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylens import spec
+from surveylens.functions.numeric import number_or_null
 from surveylens.session import path_exists
 
 REQUEST_COLUMNS = ["request_id", "requested_at", "received_at", "channel"] + [
@@ -76,6 +77,6 @@ def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
     for c in cleaned.columns:
         value = F.when(F.array_contains(tokens, F.col(c)), F.lit(None)).otherwise(F.col(c))
         if c in spec.SURVEY_NUMERIC_COLUMNS:
-            value = F.nanvl(value.try_cast("double"), F.lit(None).cast("double"))
+            value = number_or_null(value)
         out.append(value.alias(c))
     return cleaned.select(*out)

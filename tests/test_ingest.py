@@ -36,6 +36,7 @@ def _expected(data_dir):
                 continue
             fields = next(csv.reader([line]))
             if not ok:
+                bad[(f, n)] = ("bad_header", len(fields))
                 continue
             if len(fields) != len(header):
                 bad[(f, n)] = ("too_few_fields" if len(fields) < len(header) else "too_many_fields", len(fields))
@@ -82,3 +83,25 @@ def test_quoted_fields(spark):
 def test_missing_exports_match_sql(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     assert_same(ingest.missing_exports(spark, data_dir), duck(data_dir), ingest_sql.MISSING_EXPORTS_SQL)
+
+
+def test_odd_export_lines(spark):
+    """Made-up exports: a header without all columns, a file without line 1, and values that only look like numbers."""
+    header = ",".join(spec.SURVEY_ANSWER_COLUMNS)
+    age, transport = (spec.SURVEY_ANSWER_COLUMNS.index(c) for c in ("Age", "MTRANS"))
+
+    def line(number, text):
+        values = ["x"] * len(spec.SURVEY_ANSWER_COLUMNS)
+        values[age], values[transport] = number, text
+        return ",".join(values)
+
+    lines = [("good", 1, header), ("good", 2, line("25f", '"a\u2028b"')), ("good", 3, line("2.5e1", '"a\rb\u0085"')), ("good", 4, line("21", "Walk")),
+             ("bad", 1, "Age,Height"), ("bad", 2, "1,2"), ("headless", 2, line("1", "a"))]
+    manifest = spark.createDataFrame([(f, 1, None, "v") for f in ("good", "bad", "headless", "gone")],
+                                     "export_file string, campaign_id long, exported_at timestamp, exporter_version string")
+    result = ingest.parse_exports(manifest, spark.createDataFrame(lines, "export_file string, line_no long, line string"))
+    assert {(r["line_no"], r["Age"], r["MTRANS"]) for r in result.survey.collect()} == {
+        (2, None, "a\u2028b"), (3, 25.0, "a\rb\u0085"), (4, 21.0, "Walk")}
+    assert {(r["export_file"], r["line_no"], r["reason"]) for r in result.quarantine.collect()} == {
+        ("bad", 1, "bad_header"), ("bad", 2, "bad_header"), ("headless", 2, "bad_header")}
+    assert [r["export_file"] for r in result.missing.collect()] == ["gone"]

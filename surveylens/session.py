@@ -3,12 +3,11 @@
 Jobs that must cut lineage or persist state (the fitted model, merged tables,
 streaming checkpoints) write under the folder the cluster names in
 ``spark.checkpoint.dir``. Only when no such folder is configured (a laptop or
-a test) is a fresh one created.
+a test) is a fresh one created; on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -42,6 +41,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="surveylens-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local
@@ -58,22 +60,10 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return "/".join([base, "surveylens", *leaf])
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path
-
-
-def local_fs_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through the Hadoop file system of the session."""
-    if is_local_path(path):
-        return os.path.exists(local_fs_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Whether ``path``, which may be a glob pattern, names anything in the file system that Spark reads it from."""
+    hpath, fs = _fs(spark, path)
+    return bool(fs.globStatus(hpath))
 
 
 def _fs(spark: SparkSession, path: str):

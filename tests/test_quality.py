@@ -46,8 +46,8 @@ def test_merge_laws(spark, sf001, scratch):
     assert ta.exceptAll(tb).count() == 0 and tb.exceptAll(ta).count() == 0
     assert ta.exceptAll(revisions.current_rows(raw)).count() == 0
     # Earlier versions stay on disk; only the newest version of each bucket is read.
-    buckets = [d for d in os.listdir(a) if d.startswith("key_bucket=")]
-    assert any(len([v for v in os.listdir(os.path.join(a, d)) if v.startswith("version=")]) > 1 for d in buckets)
+    assert sorted(d for d in os.listdir(a)) == ["version=1", "version=2", "version=3"]
+    assert len(revisions._current_paths(spark, a)) == 4
 
 
 def _exact_rank_ok(values, value, p, n, tol):
@@ -109,3 +109,16 @@ def test_sampled_share_close_to_full(spark, sf01):
     for r in got:
         m = per_level[r["weight_level"]]
         assert abs(r["share"] - full[(r["weight_level"], r["gender"])]) <= 4 * math.sqrt(0.25 / m)
+
+
+def test_interrupted_merge_is_ignored(spark, sf001, scratch):
+    rows = spark.read.parquet(os.path.join(sf001, "survey_responses.parquet"))
+    table = os.path.join(scratch, "current")
+    revisions.merge_batch(spark, table, rows, buckets=4)
+    want = revisions.read_current(spark, table).count()
+    # A made-up half-written version: files of a merge that never finished have no marker.
+    spark.range(3).withColumn("key_bucket", F.lit(1)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
+        .partitionBy("key_bucket").parquet(f"{table}/version=2")
+    assert revisions.read_current(spark, table).count() == want
+    revisions.merge_batch(spark, table, rows, buckets=4)
+    assert revisions.read_current(spark, table).count() == want

@@ -40,3 +40,10 @@ def test_missing_column_is_reported(spark, scratch):
         fh.write("Gender,Age\nMale,20\n")
     with pytest.raises(MissingColumnsError, match="Height"):
         read_survey_csv(spark, path)
+
+
+def test_path_exists_takes_glob_patterns(spark, sf001):
+    from surveylens.session import path_exists
+
+    assert path_exists(spark, f"{sf001}/survey_*.parquet") and path_exists(spark, f"file:{sf001}")
+    assert not path_exists(spark, f"{sf001}/nothing_*.parquet") and not path_exists(spark, f"{sf001}/nothing")

@@ -99,6 +99,23 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return features_of(survey_responses(spark, data_dir))
 
 
+def one_hot(rows: DataFrame, column: str, learned: DataFrame, prefix: str) -> DataFrame:
+    """One-hot encode ``column`` with the distinct non-null values of ``learned`` (one column of the same name).
+
+    The first category in byte order is the baseline and has no dummy. Adds
+    ``is_known``, ``dummy`` (the one dummy that is 1; null for the baseline, unknown
+    values and null) and ``n_dummies``. The vocabulary may hold free text, so it is
+    joined, and a row's encoding does not depend on other rows.
+    """
+    categories = learned.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_category")).agg(F.lit(True).alias("_known"))
+    size, baseline = categories.agg(F.count(F.lit(1)), F.min("_category")).first()
+    known = F.coalesce("_known", F.lit(False))
+    named = F.when(known & (F.col("_category") != F.lit(baseline)), F.concat(F.lit(prefix), F.col("_category")))
+    return (rows.join(categories, F.col(column) == F.col("_category"), "left")
+            .withColumns({"is_known": known, "dummy": named, "n_dummies": F.lit(max(0, size - 1)).cast("int")})
+            .drop("_category", "_known"))
+
+
 def transport_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transport categories present in the survey, in byte order; the first is the baseline."""
     counts = (

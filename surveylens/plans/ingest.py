@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 
 from surveylens import spec
 from surveylens.functions.numeric import number_or_null
+from surveylens.plans.features import one_hot
 from surveylens.session import work_path
-from surveylens.sources import export_manifest, survey_csv_lines
+from surveylens.sources import export_manifest, survey_csv_lines, survey_responses
 
 # One field: a double-quoted run (with "" for a quote) or any text without a comma, matched
 # possessively (no backtracking into long fields),
@@ -147,3 +148,10 @@ def malformed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announced export files that never arrived."""
     return _parse(spark, data_dir).missing
+
+
+def encode_exported_transport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transport answers of exported rows, one-hot encoded with the categories learned from the stored survey."""
+    exported = _parse(spark, data_dir).survey.select("export_file", "line_no", F.col("MTRANS"))
+    encoded = one_hot(exported, "MTRANS", survey_responses(spark, data_dir).select("MTRANS"), "Transporte_")
+    return encoded.select("export_file", "line_no", F.col("MTRANS").alias("transport"), "is_known", "dummy", "n_dummies")

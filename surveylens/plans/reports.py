@@ -8,7 +8,7 @@ prunes the scan to the answer columns a report uses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylens import spec
@@ -158,6 +158,20 @@ def summary_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_cards(segment_means(_report(spark, data_dir, ["gender"] + MEASURES)))
 
 
+def chart_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text on each bar of the charts: shares with one decimal and a percent sign, mean activity with two decimals."""
+    report = _report(spark, data_dir, ["weight_level", "weight_group", "gender", "family_history", "activity"])
+
+    def labels(chart: str, rows: DataFrame, category: str, series: Column, text: Column) -> DataFrame:
+        return rows.select(F.lit(chart).alias("chart"), F.col(category).alias("category"), series.alias("series"), text.alias("label"))
+
+    share = fixed_text(F.col("share") * 100, 1, "%")
+    return (labels("gender_share", level_gender_share(report), "weight_level", F.col("gender"), share)
+            .unionByName(labels("history_share", group_history_share(report), "weight_group", F.col("family_history"), share))
+            .unionByName(labels("activity", group_activity(report), "weight_group", F.lit(None).cast("string"),
+                                fixed_text(F.col("mean_activity"), 2))))
+
+
 def label_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display severity colour of each row's model label."""
     raw = survey_responses(spark, data_dir)

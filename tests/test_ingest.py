@@ -105,3 +105,16 @@ def test_odd_export_lines(spark):
     assert {(r["export_file"], r["line_no"], r["reason"]) for r in result.quarantine.collect()} == {
         ("bad", 1, "bad_header"), ("bad", 2, "bad_header"), ("headless", 2, "bad_header")}
     assert [r["export_file"] for r in result.missing.collect()] == ["gone"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_exported_transport_uses_the_learned_vocabulary(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    stored = pq.read_table(os.path.join(data_dir, "survey_responses.parquet"), columns=["MTRANS"])["MTRANS"].to_pylist()
+    vocabulary = sorted({v for v in stored if v is not None}, key=lambda v: v.encode())
+    want = {}
+    for key, row in _expected(data_dir)[0].items():
+        v = row["MTRANS"]
+        want[key] = (v, v in vocabulary, f"Transporte_{v}" if v in vocabulary[1:] else None, len(vocabulary) - 1)
+    got = {(r[0], r[1]): tuple(r)[2:] for r in ingest.encode_exported_transport(spark, data_dir).collect()}
+    assert got == want

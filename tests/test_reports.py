@@ -37,3 +37,11 @@ CASES = [
 def test_report_matches_sql(spark, data_root, folder, name, sql):
     data_dir = os.path.join(data_root, folder)
     assert_same(getattr(reports, name)(spark, data_dir), duck(data_dir), sql)
+
+
+def test_chart_labels_write_out_the_reports(spark, sf001):
+    got = {(r["chart"], r["category"], r["series"]): r["label"] for r in reports.chart_labels(spark, sf001).collect()}
+    want = {("gender_share", r["weight_level"], r["gender"]): f"{r['share'] * 100:.1f}%" for r in reports.gender_share_by_level(spark, sf001).collect()}
+    want |= {("history_share", r["weight_group"], r["family_history"]): f"{r['share'] * 100:.1f}%" for r in reports.history_share_by_group(spark, sf001).collect()}
+    want |= {("activity", r["weight_group"], None): f"{r['mean_activity']:.2f}" for r in reports.activity_by_group(spark, sf001).collect()}
+    assert got == want

@@ -31,7 +31,7 @@ from surveylens import spec
 from surveylens.functions import category_rank, fixed_text
 from surveylens.plans.features import KEYS, ScalerStats, apply_scaler, features_of, fit_scaler, with_holdout
 from surveylens.plans.reports import overall_means
-from surveylens.session import path_exists, work_path
+from surveylens.session import partitions_for, path_exists, work_path
 from surveylens.sources import survey_responses
 
 
@@ -102,26 +102,28 @@ class ForestBundle:
                             ForestParams(**meta["params"]), path)
 
 
-def fit_forest(labelled: DataFrame, params: ForestParams = ForestParams()) -> ForestBundle:
+def fit_forest(labelled: DataFrame, params: ForestParams = ForestParams(), keys: list[str] = KEYS,
+               unique: bool = False) -> ForestBundle:
     """Fit scaler and forest on the training side of ``labelled`` (which carries ``is_test``).
 
-    Training rows are spread round-robin over a fixed number of partitions
+    Training rows are spread round-robin over partitions whose number follows from the number of rows
     (Spark sorts each map partition before a round-robin exchange, so the
     placement repeats on a rerun or task retry) and sorted by key within them,
     so a refit with the same seed and data draws the same bootstrap samples and
     gives the same trees. Round-robin rather than hashing the key keeps many
-    copies of one answer sheet from piling into a single partition.
+    copies of one answer sheet from piling into a single partition. Where ``keys``
+    are ``unique`` they are hashed, so that not even the order of rows matters.
     """
     spark = labelled.sparkSession
     train = labelled.where(~F.col("is_test"))
     stats = fit_scaler(train)
     indexer = StringIndexer(inputCol="label", outputCol="_label_index", stringOrderType="alphabetAsc").fit(train)
     assembler = VectorAssembler(inputCols=spec.FEATURE_ORDER, outputCol="_features")
-    n = params.fit_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = params.fit_partitions or partitions_for(spark, max(stats.counts))
     ready = (
         indexer.transform(assembler.transform(apply_scaler(train, stats)))
-        .select(*KEYS, "_features", "_label_index")
-        .repartition(n).sortWithinPartitions(*KEYS)
+        .select(*keys, "_features", "_label_index")
+        .repartition(n, *(keys if unique else [])).sortWithinPartitions(*keys)
     )
     # Trees are grown level by level, each level one pass over the rows: keep them cached.
     ready = ready.persist(StorageLevel.MEMORY_AND_DISK)

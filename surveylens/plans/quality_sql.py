@@ -88,3 +88,14 @@ SELECT campaign_id, count(*) AS n_rows, count(delay_days) AS n_submitted,
   count(*) FILTER (WHERE delay_days > 30) AS n_after_30_days, max(delay_days) AS max_delay_days
 FROM d GROUP BY campaign_id
 """
+
+LEVEL_TRANSITIONS_SQL = f"""
+WITH r AS ({REPORT_ROWS_SQL.replace('FROM survey_responses', f'FROM ({_CURRENT}) cur')}),
+s AS (SELECT weight_level AS from_level,
+        lead(weight_level) OVER (PARTITION BY respondent_id ORDER BY submitted_at, response_id) AS to_level
+      FROM r WHERE respondent_id IS NOT NULL AND submitted_at IS NOT NULL AND weight_level IS NOT NULL),
+c AS (SELECT from_level, to_level, count(*) AS n_steps FROM s WHERE to_level IS NOT NULL GROUP BY ALL)
+SELECT *, n_steps / sum(n_steps) OVER (PARTITION BY from_level) AS share,
+  {_LEVEL_RANK.replace('weight_level', 'from_level')} AS from_rank, {_LEVEL_RANK.replace('weight_level', 'to_level')} AS to_rank
+FROM c
+"""

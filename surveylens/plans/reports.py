@@ -8,17 +8,18 @@ prunes the scan to the answer columns a report uses.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surveylens import spec
-from surveylens.functions import category_rank, fixed_text, recode_or_null, severity_tag, utc_month
-from surveylens.operators import share_within
-from surveylens.plans.cleaning import clean_for_reports
-from surveylens.session import work_path
+from surveylens.functions import category_rank, clean_double, fixed_text, recode_or_null, round_to_whole, severity_tag, utc_month
+from surveylens.operators import count_pairs, share_within
+from surveylens.plans.cleaning import clean_for_reports, report_columns
+from surveylens.session import partitions_for, work_path
 from surveylens.sources import survey_responses
 
 MEASURES = ["age", "height", "weight", "bmi"]
+LEVEL_MEASURES = MEASURES + ["vegetables", "main_meals", "water", "activity", "screen_time"]
 
 
 def _means(measures: list[str] = MEASURES) -> list:
@@ -71,10 +72,14 @@ def by_gender(report: DataFrame) -> DataFrame:
     )
 
 
-def gender_presence(report: DataFrame) -> DataFrame:
-    """Row count of each expected gender segment in one pass, empty segments included."""
+def gender_presence(report: DataFrame, count: str | None = None) -> DataFrame:
+    """Row count of each expected gender segment in one pass, empty segments included.
+
+    ``count`` names a column that says how many rows each given row stands for.
+    """
+    rows = F.col(count) if count else F.lit(1)
     counts = report.agg(*[
-        F.count_if(F.col("gender") == F.lit(s)).alias(f"n{i}") for i, s in enumerate(spec.GENDER_SEGMENTS)
+        F.coalesce(F.sum(F.when(F.col("gender") == F.lit(s), rows)), F.lit(0)).alias(f"n{i}") for i, s in enumerate(spec.GENDER_SEGMENTS)
     ])
     stacked = ", ".join(f"'{s}', n{i}" for i, s in enumerate(spec.GENDER_SEGMENTS))
     return (
@@ -84,15 +89,14 @@ def gender_presence(report: DataFrame) -> DataFrame:
     )
 
 
+#: Decimals and unit in which each mean is shown.
+MEASURE_TEXT = {"age": (0, " anos"), "height": (2, " m"), "weight": (1, " kg"), "bmi": (1, "")}
+
+
 def mean_cards(means: DataFrame) -> DataFrame:
     """Display text of the four means of each segment."""
-    return means.select(
-        "segment",
-        fixed_text(F.col("mean_age"), 0, " anos").alias("age_text"),
-        fixed_text(F.col("mean_height"), 2, " m").alias("height_text"),
-        fixed_text(F.col("mean_weight"), 1, " kg").alias("weight_text"),
-        fixed_text(F.col("mean_bmi"), 1).alias("bmi_text"),
-    )
+    return means.select("segment", *[
+        fixed_text(F.col(f"mean_{m}"), decimals, unit).alias(f"{m}_text") for m, (decimals, unit) in MEASURE_TEXT.items()])
 
 
 def segment_means(report: DataFrame) -> DataFrame:
@@ -103,11 +107,9 @@ def segment_means(report: DataFrame) -> DataFrame:
     """
     grouped = report.rollup("gender").agg(
         F.count(F.lit(1)).alias("n_rows"), *_means(), F.grouping_id().alias("_gid"))
-    means = [f"mean_{m}" for m in MEASURES]
-    overall_rows = grouped.where(F.col("_gid") == 1).select(F.lit("all").alias("segment"), "n_rows", *means)
-    gender_rows = grouped.where((F.col("_gid") == 0) & F.col("gender").isNotNull()).select(
-        F.col("gender").alias("segment"), "n_rows", *means)
-    return overall_rows.unionByName(gender_rows)
+    return grouped.where((F.col("_gid") == 1) | F.col("gender").isNotNull()).select(
+        F.when(F.col("_gid") == 1, F.lit("all")).otherwise(F.col("gender")).alias("segment"),
+        "n_rows", *[f"mean_{m}" for m in MEASURES])
 
 
 # ---------------------------------------------------------------- jobs
@@ -198,12 +200,11 @@ def transport_share_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def means_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of each weight level: means of its cleaned measures and habits."""
-    measures = MEASURES + ["vegetables", "main_meals", "water", "activity", "screen_time"]
-    report = _report(spark, data_dir, ["weight_level"] + measures)
+    report = _report(spark, data_dir, ["weight_level"] + LEVEL_MEASURES)
     return (
         report.where(F.col("weight_level").isNotNull())
         .groupBy("weight_level")
-        .agg(F.count(F.lit(1)).alias("n_rows"), *_means(measures))
+        .agg(F.count(F.lit(1)).alias("n_rows"), *_means(LEVEL_MEASURES))
         .withColumn("sort_rank", category_rank(F.col("weight_level"), spec.REPORT_LEVEL_ORDER))
         .orderBy("sort_rank")
     )
@@ -232,6 +233,39 @@ def habit_share_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return habit_share(_report(spark, data_dir, ["weight_group"] + HABIT_QUESTIONS))
 
 
+def association(long: DataFrame, question: str, answer: str, group: str) -> DataFrame:
+    """Cramer's V of ``answer`` against ``group`` for each ``question``, from one count per combination.
+
+    Null when only one answer or one group occurs. Rows with a null answer or group are dropped.
+    """
+    cells = count_pairs(long, [question, answer, group], "_n")
+    by_answer, by_group = Window.partitionBy(question, answer), Window.partitionBy(question, group)
+    part = F.col("_n") * F.col("_n") / (F.sum("_n").over(by_answer).cast("double") * F.sum("_n").over(by_group))
+    fewest = F.least(F.countDistinct(answer), F.countDistinct(group)) - 1
+    found = (cells.withColumn("_part", part).groupBy(question)
+             .agg(F.sum("_n").alias("n_rows"), (F.sum("_part") - 1).alias("_excess"), fewest.alias("_fewest")))
+    strength = F.sqrt(F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.try_divide("_excess", "_fewest"))))
+    return found.select(question, "n_rows", F.when(F.col("_fewest") > 0, strength).alias("cramers_v"))
+
+
+def habit_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Habit and history questions, ranked by how strongly their answers go with the weight group.
+
+    Text answers outside the code lists and missing answers are left out; vegetables count in whole numbers.
+    """
+    columns = report_columns() | {
+        "vegetables": round_to_whole(clean_double("FCVC")),
+        "snacking": recode_or_null(spec.FREQUENCY_LABELS, "CAEC"), "alcohol": recode_or_null(spec.FREQUENCY_LABELS, "CALC"),
+        "transport": recode_or_null(spec.TRANSPORT_LABELS, "MTRANS")}
+    questions = HABIT_QUESTIONS + ["vegetables", "main_meals", "water", "activity", "screen_time"]
+    answers = survey_responses(spark, data_dir).select(
+        columns["weight_group"].alias("weight_group"), *[columns[q].cast("string").alias(q) for q in questions])
+    found = association(answers.unpivot(["weight_group"], questions, "question", "answer"), "question", "answer", "weight_group")
+    # One row per question, so the ranking needs no partitions.
+    strongest = Window.partitionBy(F.lit(0)).orderBy(F.desc_nulls_last("cramers_v"), "question")
+    return found.withColumn("strength_rank", F.row_number().over(strongest)).orderBy("strength_rank")
+
+
 def monthly_level_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each weight level among rows submitted in each UTC month."""
     report = _report(spark, data_dir, ["weight_level"], carry=["submitted_at"])
@@ -271,47 +305,69 @@ def bmi_range_by_level_and_campaign(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
-def dashboard_panels(report: DataFrame) -> DataFrame:
-    """All dashboard panels as one long table (panel, segment, category, n_rows, value, sort_rank)."""
-    means = segment_means(report)
-    mean_rows = means.select(
-        F.when(F.col("segment") == "all", F.lit("overall")).otherwise(F.lit("gender")).alias("panel"),
-        "segment", "n_rows",
-        F.when(F.col("segment") == "all", F.lit(1))
-        .otherwise(category_rank(F.col("segment"), spec.GENDER_SEGMENTS)).alias("sort_rank"),
-        *[f"mean_{m}" for m in MEASURES],
-    ).unpivot(["panel", "segment", "n_rows", "sort_rank"], [f"mean_{m}" for m in MEASURES],
-              "category", "value").withColumn("category", F.regexp_replace("category", "^mean_", ""))
-    level = level_gender_share(report).select(
-        F.lit("level_gender").alias("panel"), F.col("weight_level").alias("segment"),
-        F.col("gender").alias("category"), "n_rows", F.col("share").alias("value"), "sort_rank")
-    history = group_history_share(report).select(
-        F.lit("group_history").alias("panel"), F.col("weight_group").alias("segment"),
-        F.col("family_history").alias("category"), "n_rows", F.col("share").alias("value"), "sort_rank")
-    activity = group_activity(report).select(
-        F.lit("group_activity").alias("panel"), F.col("weight_group").alias("segment"),
-        F.lit("activity").alias("category"), "n_rows", F.col("mean_activity").alias("value"), "sort_rank")
-    cols = ["panel", "segment", "category", "n_rows", "value", "sort_rank"]
-    return (
-        mean_rows.select(*cols).unionByName(level.select(*cols)).unionByName(history.select(*cols))
-        .unionByName(activity.select(*cols))
-        .withColumn("sort_rank", F.col("sort_rank").cast("int"))
+PANEL_KEYS = ["gender", "weight_level", "weight_group", "family_history"]
+
+
+def panel_cells(report: DataFrame) -> DataFrame:
+    """Rows per combination of the dashboard's categories, with the count and sum of each measure.
+
+    These are a few hundred rows at most, whatever the size of the report, and
+    every panel and the segment check follow from them.
+    """
+    measures = MEASURES + ["activity"]
+    return report.groupBy(*PANEL_KEYS).agg(
+        F.count(F.lit(1)).alias("n_rows"), *[F.count(m).alias(f"n_{m}") for m in measures],
+        *[F.sum(F.col(m).cast("double")).alias(f"sum_{m}") for m in measures])
+
+
+def dashboard_panels(cells: DataFrame) -> DataFrame:
+    """All dashboard panels as one long table (panel, segment, category, n_rows, value, sort_rank), from ``panel_cells``."""
+
+    def means(panel: str, rows: DataFrame, segment: Column, measures: list[str]) -> DataFrame:
+        averages = [F.try_divide(F.sum(f"sum_{m}"), F.sum(f"n_{m}")).alias(m) for m in measures]
+        return (rows.groupBy(segment.alias("segment")).agg(F.sum("n_rows").alias("n_rows"), *averages)
+                .withColumn("panel", F.lit(panel)).unpivot(["panel", "segment", "n_rows"], measures, "category", "value"))
+
+    def shares(panel: str, group: str, part: str) -> DataFrame:
+        counts = (cells.where(F.col(group).isNotNull() & F.col(part).isNotNull())
+                  .groupBy(F.col(group).alias("segment"), F.col(part).alias("category")).agg(F.sum("n_rows").alias("n_rows")))
+        value = F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("segment"))
+        return counts.select(F.lit(panel).alias("panel"), "segment", "category", "n_rows", value.alias("value"))
+
+    panels = (
+        means("overall", cells, F.lit("all"), MEASURES)
+        .unionByName(means("gender", cells.where(F.col("gender").isNotNull()), F.col("gender"), MEASURES))
+        .unionByName(shares("level_gender", "weight_level", "gender"))
+        .unionByName(shares("group_history", "weight_group", "family_history"))
+        .unionByName(means("group_activity", cells.where(F.col("weight_group").isNotNull()), F.col("weight_group"), ["activity"]))
     )
+    orders = {"overall": ["all"], "gender": spec.GENDER_SEGMENTS, "level_gender": spec.REPORT_LEVEL_ORDER,
+              "group_history": spec.GROUP_ORDER, "group_activity": spec.GROUP_ORDER}
+    rank = F.coalesce(*[F.when(F.col("panel") == p, category_rank(F.col("segment"), order)) for p, order in orders.items()])
+    return panels.select("panel", "segment", "category", "n_rows", "value", rank.alias("sort_rank"))
+
+
+def panel_text(panels: DataFrame) -> DataFrame:
+    """Add ``display``: each value of ``dashboard_panels`` as the page shows it."""
+    text = fixed_text(F.col("value") * 100, 1, "%")
+    for category, (decimals, unit) in {**MEASURE_TEXT, "activity": (2, "")}.items():
+        text = F.when(F.col("category") == category, fixed_text(F.col("value"), decimals, unit)).otherwise(text)
+    return panels.select("panel", "segment", "category", "n_rows", "value", text.alias("display"), "sort_rank")
 
 
 def write_dashboard(report: DataFrame, out_dir: str) -> dict[str, str]:
-    """The dashboard job: write the cleaned report once, then every panel and the segment check from it.
+    """The dashboard job: write the cleaned report, then every panel and the segment check.
 
-    The report table is written first and read back, so the panels scan the
-    compact cleaned columns instead of re-cleaning raw answers, and the lineage
-    to the raw scan is cut. Empty gender segments are written beside the panels.
+    The written report is read once, into the small table of ``panel_cells``; all
+    else is computed from that. Empty gender segments are written beside the panels.
     """
     spark = report.sparkSession
-    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("report", "panels", "segments")}
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("report", "cells", "panels", "segments")}
     report.write.parquet(paths["report"])
-    cleaned = spark.read.parquet(paths["report"])
-    gender_presence(cleaned).write.parquet(paths["segments"])
-    dashboard_panels(cleaned).write.parquet(paths["panels"])
+    panel_cells(spark.read.parquet(paths["report"])).write.parquet(paths["cells"])
+    cells = spark.read.parquet(paths["cells"])
+    gender_presence(cells, count="n_rows").write.parquet(paths["segments"])
+    dashboard_panels(cells).write.parquet(paths["panels"])
     return paths
 
 
@@ -340,7 +396,7 @@ def write_campaign_reports(rows: DataFrame, out_path: str, partitions: int | Non
     hot campaign-month is split across several tasks instead of landing in
     one, and each task writes to only a few partition folders.
     """
-    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or partitions_for(rows.sparkSession, rows.count())
     # The row id breaks ties between copies of one answer sheet, so even a sheet delivered
     # many times is split by the range partitioner; it depends only on the input split.
     (rows.withColumn("_row", F.monotonically_increasing_id())

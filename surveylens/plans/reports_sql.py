@@ -193,3 +193,26 @@ SELECT campaign_id, {utc_month('submitted_at')} AS month, response_id, revision,
   weight, bmi, weight_level, weight_group, family_history, activity, transport
 FROM r
 """
+
+_QUESTIONS = {
+    **{q: q for q in ["family_history", "high_calorie_food", "smoker", "tracks_calories", "main_meals", "water", "activity", "screen_time"]},
+    "vegetables": whole("vegetables"),
+    "snacking": case_map("raw_snacking", spec.FREQUENCY_LABELS), "alcohol": case_map("raw_alcohol", spec.FREQUENCY_LABELS),
+    "transport": case_map("raw_transport", spec.TRANSPORT_LABELS)}
+_ANSWERS = " UNION ALL ".join(
+    f"SELECT {quote(q)} AS question, CAST({answer} AS VARCHAR) AS answer, weight_group FROM r" for q, answer in _QUESTIONS.items())
+
+HABIT_ASSOCIATION_SQL = f"""
+WITH r AS ({REPORT_ROWS_SQL.replace('FROM survey_responses', ', CAEC AS raw_snacking, CALC AS raw_alcohol, MTRANS AS raw_transport FROM survey_responses')}),
+a AS (SELECT * FROM ({_ANSWERS}) u WHERE answer IS NOT NULL AND weight_group IS NOT NULL),
+n AS (SELECT question, count(*) AS n_rows, least(count(DISTINCT answer), count(DISTINCT weight_group)) AS k FROM a GROUP BY question),
+x AS (SELECT question, answer, count(*) AS nx FROM a GROUP BY ALL),
+y AS (SELECT question, weight_group, count(*) AS ny FROM a GROUP BY ALL),
+o AS (SELECT question, answer, weight_group, count(*) AS observed FROM a GROUP BY ALL),
+chi AS (
+  SELECT question, any_value(n_rows) AS n_rows, any_value(k) AS k,
+    sum(power(coalesce(observed, 0) - nx * ny / n_rows, 2) / (nx * ny / n_rows)) AS chi_square
+  FROM x JOIN y USING (question) JOIN n USING (question) LEFT JOIN o USING (question, answer, weight_group) GROUP BY question),
+v AS (SELECT question, n_rows, CASE WHEN k > 1 THEN sqrt(chi_square / (n_rows * (k - 1))) END AS cramers_v FROM chi)
+SELECT *, CAST(row_number() OVER (ORDER BY cramers_v DESC NULLS LAST, question) AS INTEGER) AS strength_rank FROM v
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from surveylens import spec
+from surveylens.plans.features_sql import FEATURE_TABLE_SQL
 from surveylens.plans.sql_text import case_map, in_list, is_nan, quote, utc_date
 from surveylens.sources.tables import REQUEST_COLUMNS
 
@@ -89,3 +90,12 @@ f AS (SELECT channel, field_name, count(*) AS n_failing
 SELECT f.channel, f.field_name, f.n_failing, t.n_requests, f.n_failing / t.n_requests AS fail_share
 FROM f JOIN t ON f.channel IS NOT DISTINCT FROM t.channel
 """
+
+REQUEST_DRIFT_SQL = f"""
+WITH s AS (SELECT * FROM ({FEATURE_TABLE_SQL}) f WHERE label IS NOT NULL), q AS ({REQUEST_FEATURES_SQL})
+""" + " UNION ALL ".join(f"""
+SELECT {quote(f)} AS feature, {i + 1} AS position, n_survey, n_requests, survey_mean, request_mean, survey_scale,
+  CASE WHEN survey_scale > 0 THEN (request_mean - survey_mean) / survey_scale END AS drift
+FROM (SELECT count({f}) AS n_survey, avg({f}) AS survey_mean,
+        CASE WHEN min({f}) = max({f}) THEN 0.0 ELSE stddev_pop({f}) END AS survey_scale FROM s) a,
+  (SELECT count({f}) AS n_requests, avg({f}) AS request_mean FROM q) b""" for i, f in enumerate(spec.FEATURE_ORDER))

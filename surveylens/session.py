@@ -60,6 +60,11 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return "/".join([base, "surveylens", *leaf])
 
 
+def partitions_for(spark: SparkSession, rows: int, per_partition: int = 1_000_000) -> int:
+    """How many partitions ``rows`` rows need: the session's shuffle partitions, and more once these would hold over ``per_partition`` rows."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // per_partition))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path``, which may be a glob pattern, names anything in the file system that Spark reads it from."""
     hpath, fs = _fs(spark, path)

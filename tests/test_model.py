@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from surveylens import spec
-from surveylens.plans import model, requests, scoring
+from surveylens.plans import features, model, requests, scoring
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +76,31 @@ def test_feature_importance_covers_all_features(spark, data_dir):
     assert [r["feature"] for r in rows] == spec.FEATURE_ORDER
     assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
     assert max(rows, key=lambda r: r["importance"])["feature"] in ("bmi", "weight")
+
+
+def test_holdout_reports_agree_with_the_split(spark, data_dir):
+    predicted = model.predict_holdout_levels(spark, data_dir)
+    split = features.split_class_balance(spark, data_dir).where("is_test").collect()
+    matrix = model.holdout_confusion_matrix(spark, data_dir).collect()
+    per_label = {r["label"]: sum(m["n_rows"] for m in matrix if m["label"] == r["label"]) for r in split}
+    assert per_label == {r["label"]: r["n_rows"] for r in split}
+    right = sum(m["n_rows"] for m in matrix if m["label"] == m["predicted"])
+    assert right == predicted.where("label = predicted").count() == predicted.where("correct").count()
+    shown = model.prediction_app_startup(spark, data_dir).first()
+    assert shown["accuracy_text"] == f"{100 * right / sum(per_label.values()):.2f}%" and shown["n_test"] == sum(per_label.values())
+
+
+def test_request_reports_agree_with_validation(spark, data_dir):
+    valid = requests.validate_requests(spark, data_dir).where("is_valid").count()
+    total = requests.validate_requests(spark, data_dir).count()
+    days = scoring.daily_predicted_level_share(spark, data_dir).groupBy("day").agg(F.sum("share").alias("s"), F.sum("n_requests").alias("n")).collect()
+    assert all(d["s"] == pytest.approx(1.0) for d in days) and sum(d["n"] for d in days) == valid
+    channels = scoring.severity_by_channel(spark, data_dir).collect()
+    assert sum(c["n_requests"] for c in channels) == total
+    assert sum(c["n_requests"] for c in channels if c["severity"] == "invalid") == total - valid
+
+
+def test_missing_levels_are_all_predicted(spark, data_dir):
+    rows = scoring.predict_missing_levels(spark, data_dir)
+    assert rows.count() == model.train_and_evaluate(spark, data_dir).first()["n_unlabelled"]
+    assert rows.where(F.col("predicted_level").isNull() | F.col("severity").isNull() | F.col("raw_level").isin(list(spec.MODEL_LEVEL_LABELS))).count() == 0

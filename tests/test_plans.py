@@ -5,6 +5,9 @@ from __future__ import annotations
 import pytest
 
 from surveylens.plans import features, quality, reports, requests, revisions
+from surveylens.plans.cleaning import clean_for_reports
+from surveylens.session import partitions_for
+from surveylens.sources import survey_responses
 
 JOBS = [reports.report_table, reports.gender_share_by_level, reports.habit_share_by_group,
         reports.monthly_level_share, reports.campaign_gender_share_by_level, features.feature_table,
@@ -34,3 +37,13 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(reports.gender_share_by_level(spark, sf001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "Gender" in scan and "Obesity" in scan and "Weight" not in scan and "MTRANS" not in scan
+
+
+def test_dashboard_reads_its_report_once(spark, sf001):
+    report = clean_for_reports(survey_responses(spark, sf001))
+    assert _plan(reports.panel_cells(report)).count("FileScan parquet") == 1
+    assert _plan(reports.segment_means(report)).count("FileScan parquet") == 1
+
+
+def test_partitions_follow_the_rows(spark):
+    assert partitions_for(spark, 10) == 8 and partitions_for(spark, 100_000_001) == 101

@@ -19,6 +19,7 @@ CASES = [
     (revisions, "merge_survey_revisions", quality_sql.MERGE_SURVEY_REVISIONS_SQL),
     (revisions, "current_gender_share_by_level", quality_sql.CURRENT_GENDER_SHARE_BY_LEVEL_SQL),
     (revisions, "respondent_repeat_counts", quality_sql.RESPONDENT_REPEAT_COUNTS_SQL),
+    (revisions, "level_transitions", quality_sql.LEVEL_TRANSITIONS_SQL),
     (quality, "label_bmi_disagreement", quality_sql.LABEL_BMI_DISAGREEMENT_SQL),
     (quality, "late_arrival_profile", quality_sql.LATE_ARRIVAL_PROFILE_SQL),
 ]

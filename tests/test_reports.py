@@ -23,6 +23,7 @@ CASES = [
     ("transport_share_by_gender", reports_sql.TRANSPORT_SHARE_BY_GENDER_SQL),
     ("means_by_level", reports_sql.MEANS_BY_LEVEL_SQL),
     ("habit_share_by_group", reports_sql.HABIT_SHARE_BY_GROUP_SQL),
+    ("habit_association", reports_sql.HABIT_ASSOCIATION_SQL),
     ("monthly_level_share", reports_sql.MONTHLY_LEVEL_SHARE_SQL),
     ("campaign_gender_share_by_level", reports_sql.CAMPAIGN_GENDER_SHARE_BY_LEVEL_SQL),
     ("campaign_overall_means", reports_sql.CAMPAIGN_OVERALL_MEANS_SQL),

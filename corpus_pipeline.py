@@ -24,10 +24,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest id."""
-    groups = simhash.group_near_duplicates(docs, size=3, bits=2)
-    dropped = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near-duplicates one document: the one with the smallest id, ids that are missing last.
+
+    A row is known by its id and a hash of its text, so rows that share an id but
+    not their text are judged apart, and of rows that repeat as a whole one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    named = docs.withColumn("_row", row)
+    groups = simhash.group_near_duplicates(named, size=3, bits=2, key="_row").where("_row = component_id")
+    first = groups.groupBy(F.col("_row").alias("_first")).agg(F.count(F.lit(1)).alias("_copies")).checkpoint()
+    kept = named.join(first, F.col("_row") == F.col("_first"))
+    repeated = kept.where("_copies > 1").dropDuplicates(["_row"])
+    return kept.where("_copies = 1").unionByName(repeated).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

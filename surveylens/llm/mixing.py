@@ -5,9 +5,12 @@ fractional number of copies. The whole part is granted to all. The fractions are
 rounded in pairs: words move at random from one document to the other until one
 of the two is decided (its extra copy is in or out), and the other goes on to
 the next pair. The moves leave the expected number of copies of every document
-and the source's sum of words unchanged, so a source misses its target by less
-than one document. Pairs are formed within groups of bounded size; the one
-undecided document of each group goes up a reduction tree.
+and the source's sum of words unchanged, but for the last document, which is
+drawn. Pairs are formed within groups of bounded size; the one undecided document
+of each group goes up a reduction tree.
+
+A source's longest documents are rounded first. What they miss or exceed is then
+shared by the shorter ones, so a source misses its target by about one short document.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from surveylens.session import checkpoint_dir
 
 #: Documents rounded in one group, on average in the first level and at most in later ones.
 GROUP = 256
+#: A source is rounded in three classes of documents; the shorter ones hold these shares of its words.
+SHORTER = (0.5, 0.1)
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], limit: float) -> DataFrame:
@@ -111,6 +116,16 @@ def round_parts(units: DataFrame, seed: int = 7, group: int = GROUP) -> DataFram
     return out
 
 
+def _copies(units: DataFrame, seed: int) -> DataFrame:
+    """``copies`` of each of ``units`` (source, key, size, rate, n_units): the whole part of ``rate`` and its fraction rounded."""
+    parts = units.withColumn("part", F.col("rate") - F.floor("rate")).where("size > 0 AND part > 0")
+    extra = (round_parts(parts.select("source", "key", "size", "part", "n_units"), seed)
+             .select(F.col("source").alias("_s"), F.col("key").alias("_k"), "extra"))
+    same = F.col("key").eqNullSafe(F.col("_k")) & F.col("source").eqNullSafe(F.col("_s"))
+    return units.join(extra, same, "left").select(
+        "source", "key", "size", (F.floor("rate") + F.coalesce("extra", F.lit(0))).cast("int").alias("copies"))
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), limit: float = 3, key: str = "doc_id",
                 text: str = "text", source: str = "source", seed: int = 7) -> DataFrame:
     """One row per document with ``copies``: how often the mix takes it (0 to ``limit``, rounded up).
@@ -126,21 +141,33 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), limit: fl
     words = F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     sized = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), words.alias("size")).checkpoint()
     units = sized.groupBy("source", "key").agg(F.sum("size").alias("size"))
-    totals = units.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n_units"))
+    totals = units.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n_units"),
+                                         F.percentile("size", F.array(*map(F.lit, SHORTER)), F.col("size")).alias("_bounds"))
     wanted = (source_targets(totals, weights, limit)
-              .withColumn("_copies", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
-              .withColumn("whole", F.floor("_copies").cast("int"))
-              .withColumn("part", F.col("_copies") - F.col("whole")).drop("_copies")
               .withColumnRenamed("source", "_source").checkpoint())
     same_source = F.col("source").eqNullSafe(F.col("_source"))
-    extra = round_parts(units.join(wanted, same_source).where("size > 0 AND part > 0")
-                        .select("source", "key", units["size"], "part", "n_units"), seed)
-    extra = extra.select(F.col("source").alias("_s"), F.col("key").alias("_k"), "extra")
-    copies = F.col("whole") + F.coalesce("extra", F.lit(0))
+    # 0 for the longest documents of a source; a source without words has the last class only.
+    longer = F.filter("_bounds", lambda bound: F.col("size") <= bound)
+    classed = (units.join(wanted, same_source)
+               .select("source", "key", "size", "n_units", "target", F.when(F.col("source_size") > 0, F.size(longer)).otherwise(len(SHORTER)).alias("class"))
+               .checkpoint())
+    decided = None
+    for number in range(len(SHORTER) + 1):
+        open_words = classed.where(F.col("class") >= number).groupBy("source").agg(F.sum("size").alias("left"), F.lit(0).cast("long").alias("taken"))
+        if decided is not None:
+            open_words = open_words.unionByName(
+                decided.groupBy("source").agg(F.lit(0).cast("long").alias("left"), F.sum(F.col("size") * F.col("copies")).alias("taken")))
+        sums = open_words.groupBy(F.col("source").alias("_source")).agg(F.sum("left").alias("_left"), F.sum("taken").alias("_taken"))
+        rate = F.coalesce(F.try_divide(F.col("target") - F.col("_taken"), F.col("_left")), F.lit(0.0))
+        due = classed.where(F.col("class") == number).join(sums, same_source).select(
+            "source", "key", "size", "n_units", F.least(F.lit(float(limit)), F.greatest(F.lit(0.0), rate)).alias("rate"))
+        now = _copies(due, seed + 3 * number).checkpoint()
+        decided = now if decided is None else decided.unionByName(now)
+    decided = decided.select(F.col("source").alias("_s"), F.col("key").alias("_k"), "copies")
     return (sized.join(wanted, same_source)
-            .join(extra, F.col("key").eqNullSafe(F.col("_k")) & F.col("source").eqNullSafe(F.col("_s")), "left")
+            .join(decided, F.col("key").eqNullSafe(F.col("_k")) & F.col("source").eqNullSafe(F.col("_s")))
             .select(F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target",
-                    copies.alias("copies"), (F.col("size") * copies).alias("taken")))
+                    "copies", (F.col("size") * F.col("copies")).alias("taken")))
 
 
 def take_copies(docs: DataFrame, mix: DataFrame, key: str = "doc_id", source: str = "source") -> DataFrame:

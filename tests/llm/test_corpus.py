@@ -125,6 +125,15 @@ def test_mix_reaches_targets(spark):
     assert mixed.columns == docs.columns and mixed.count() == sum(r["copies"] for r in rows)
 
 
+def test_mix_makes_up_for_a_long_document(spark):
+    rng = random.Random(4)
+    texts = [prose(rng, rng.randrange(1, 40)) for _ in range(600)] + [prose(rng, 2500)]
+    docs = frame(spark, texts, ["a" if i % 3 else "b" for i in range(600)] + ["b"])
+    for seed in range(3):
+        taken = mixing.mix_sources(docs, seed=seed).groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+        assert all(abs(r["taken"] - r["target"]) <= 40 for r in taken)
+
+
 def test_exact_dedup_equals_grouping_even_with_a_weak_digest(spark, odd_texts):
     docs = frame(spark, odd_texts)
     groups = defaultdict(list)
@@ -260,3 +269,15 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, data_root):
     assert [n for n, _ in corpus_pipeline.STAGES] == ["toxicity", "near_duplicates", "decontamination", "mixing", "sharding"]
     last = corpus_pipeline.run(spark, folder)
     assert last.where("shard is null or shard < 0 or shard > 23").count() == 0 and last.count() > 0
+
+
+def test_pipeline_keeps_exactly_one_row_of_each_group(spark, data_root):
+    import corpus_pipeline
+
+    rng = random.Random(5)
+    a, b, c = (prose(rng, 60) for _ in range(3))
+    # Repeated rows, one id with two texts, and rows without an id, made up for the test.
+    rows = [(1, a), (1, a), (2, a), (3, b), (3, c), (4, c), (None, b), (None, "alone " + c[::-1])]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, data_root)
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted([(1, a), (3, b), (3, c), (None, "alone " + c[::-1])], key=str)

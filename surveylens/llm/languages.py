@@ -2,7 +2,8 @@
 
 Every language gets a model of the characters of its words, four at a time,
 counted over all labelled texts. The models share sorted arrays of packed
-n-grams, so one binary search finds a character's probability in every language.
+n-grams, split into hash ranges of bounded size, and a text's log-probability is
+added up over the ranges, so no n-gram is left out however many there are.
 A text is given the language with the lowest cross-entropy per character, and is
 marked unreliable when even that one explains it much worse than it explains
 its own training text.
@@ -12,10 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +26,8 @@ from surveylens.llm import words
 from surveylens.session import checkpoint_dir
 
 ORDER = 4
-#: N-grams kept over all languages; beyond this the rarest go, so the models stay small enough for every task.
-MOST_GRAMS = 4_000_000
+#: Rows of the models that are collected and held in memory at once; larger models are split into more ranges.
+RANGE_ROWS = 4_000_000
 _UNIT = np.uint64(16)
 _SPACE = 32
 
@@ -69,37 +72,69 @@ def count_grams(docs: DataFrame, text: str = "text", language: str = "lang") ->
     return known.mapInArrow(count, "language string, gram long, n long").groupBy("language", "gram").agg(F.sum("n").alias("n"))
 
 
-def _found(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where ``wanted`` stands in the sorted ``table``, and whether it does."""
-    at = np.minimum(np.searchsorted(table, wanted), max(0, len(table) - 1))
-    return at, (table[at] == wanted) if len(table) else np.zeros(len(wanted), bool)
+@dataclass
+class GramRange:
+    """What the n-grams of one hash range add to log-probabilities: by table, sorted keys, where the entries of each start, and the entries."""
+
+    tables: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> GramRange:
+        """From rows of place (see ``_keys``), key, language number and value."""
+        place, language = rows["place"].to_numpy(), rows["code"].to_numpy()
+        key, value = rows["key"].to_numpy().view(np.uint64), rows["value"].to_numpy()
+        tables = []
+        for table in range(2 * ORDER):
+            own = np.flatnonzero(place == table)
+            own = own[np.argsort(key[own], kind="stable")]
+            keys, starts = np.unique(key[own], return_index=True)
+            tables.append((keys, np.append(starts, len(own)), language[own], value[own]))
+        return cls(tables)
+
+    def add_to(self, total: np.ndarray, packed: np.ndarray) -> None:
+        """Add to each row of ``total``, by language, what this range knows of the 4-gram in ``packed``."""
+        for wanted, (keys, starts, language, value) in zip(_keys(packed), self.tables):
+            if not len(keys):
+                continue
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            rows = np.flatnonzero(keys[at] == wanted)
+            low = starts[at[rows]]
+            n = starts[at[rows] + 1] - low
+            entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+            total[np.repeat(rows, n), language[entry]] += value[entry]
+
+
+def _keys(packed: np.ndarray) -> Iterator[np.ndarray]:
+    """Of each 4-gram, for the orders 1 to 4 in turn: its last characters, and those without the last one (the context)."""
+    for order in range(1, ORDER + 1):
+        gram = packed & np.uint64((1 << (16 * order)) - 1)
+        yield gram
+        yield gram >> _UNIT
 
 
 @dataclass
 class LanguageModels:
-    """Per order 1 to 4: sorted n-grams with their log-probability in each language, and contexts with their back-off weight."""
+    """All languages with the ranges of their n-grams, and the mean and deviation of a character's cross-entropy in their own text.
+
+    A 4-gram's log-probability is ``floor`` plus, for each order, the back-off weight
+    of its context and what having seen the n-gram itself adds to that. So every range
+    adds its share on its own, and a task needs only one range in memory at a time.
+    """
 
     languages: list[str]
-    grams: list[np.ndarray]
-    logs: list[np.ndarray]
-    contexts: list[np.ndarray]
-    backoff: list[np.ndarray]
     floor: float
     mean: np.ndarray
     deviation: np.ndarray
+    ranges: list[Broadcast]
 
-    def _log_probability(self, packed: np.ndarray, order: int) -> np.ndarray:
-        if order == 0:
-            return np.full((len(packed), len(self.languages)), self.floor, np.float32)
-        at, seen = _found(self.grams[order - 1], packed)
-        out = self.logs[order - 1][at] if len(self.grams[order - 1]) else np.zeros((len(packed), len(self.languages)), np.float32)
-        rest = np.flatnonzero(~seen)
-        if len(rest):
-            shorter = packed[rest] & np.uint64((1 << (16 * (order - 1))) - 1)
-            lower = self._log_probability(shorter, order - 1)
-            h, known = _found(self.contexts[order - 1], packed[rest] >> _UNIT)
-            out[rest] = lower + (np.where(known[:, None], self.backoff[order - 1][h], 0) if len(self.contexts[order - 1]) else 0)
-        return out
+    def log_probability(self, packed: np.ndarray) -> np.ndarray:
+        """The log-probability of the last character of each 4-gram after the others, in each language."""
+        total = np.full((len(packed), len(self.languages)), self.floor)
+        for shared in self.ranges:
+            shared.value.add_to(total, packed)
+            if len(self.ranges) > 1 and shared._path:
+                vars(shared).pop("_value", None)  # read from its file again when needed
+        return total
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
         """Language, score, cross-entropy per character and reliability of each text; ``und`` without any letter."""
@@ -108,7 +143,7 @@ class LanguageModels:
             split = words.split(part)
             packed, word = _windows(split.vocabulary)
             distinct, place = np.unique(packed, return_inverse=True)
-            logs = self._log_probability(distinct, ORDER)[place]
+            logs = self.log_probability(distinct).astype(np.float32)[place]
             size = len(split.vocabulary)
             per_word = np.stack([np.bincount(word, logs[:, k], size) for k in range(len(self.languages))], axis=1) if self.languages else np.zeros((size, 1))
             length = words.sums(np.bincount(word, minlength=size)[split.codes], split.starts)
@@ -130,73 +165,70 @@ class LanguageModels:
             ["language", "score", "entropy", "reliable"])
 
 
-def fit(counts: DataFrame) -> LanguageModels:
-    """Kneser-Ney models from the table of ``count_grams``.
+def _levels(counts: DataFrame) -> list[DataFrame]:
+    """For the orders 1 to 4, how often each n-gram counts in each language: below order 4, after how many different characters it stands."""
+    levels = [counts.checkpoint()]
+    for order in range(ORDER - 1, 0, -1):
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << (16 * order)) - 1))
+        levels.append(levels[-1].groupBy("language", shorter.alias("gram")).agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    return levels[::-1]
+
+
+def fit(counts: DataFrame, range_rows: int = RANGE_ROWS) -> LanguageModels:
+    """Kneser-Ney models from all rows of the table of ``count_grams``.
 
-    If the table holds more than ``MOST_GRAMS`` rows, those with the smallest counts
-    are left out: the driver and every task hold the models in memory.
+    Discounts, back-off weights and probabilities are computed in Spark. The driver
+    collects them in hash ranges of about ``range_rows`` rows, one after the other.
     """
-    checkpoint_dir(counts.sparkSession)
-    counts = counts.checkpoint()
-    spread = counts.groupBy("n").agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("n"))
-    total = counts.count()
-    if total > MOST_GRAMS:
-        kept, least = 0, 1
-        for row in spread.toLocalIterator():
-            kept += row["rows"]
-            if kept > MOST_GRAMS:
-                break
-            least = row["n"]
-        counts = counts.where(F.col("n") >= least)
-    table = counts.toArrow()
-    names = np.array(table["language"].to_pylist(), object)
-    languages = sorted(set(names))
+    spark = counts.sparkSession
+    checkpoint_dir(spark)
+    levels = _levels(counts)
+    seen = reduce(DataFrame.union, [level.select(F.lit(order).alias("order"), "language", "n") for order, level in enumerate(levels, 1)])
+    rare = seen.groupBy("order", "language").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).collect()
+    languages = sorted({r["language"] for r in rare})
+    if not languages:
+        return LanguageModels([], 0.0, np.zeros(0), np.zeros(0), [])
     number = {name: i for i, name in enumerate(languages)}
-    own = np.array([number[n] for n in names], np.int64)
-    every = table["gram"].to_numpy().view(np.uint64)
-    grams, place = np.unique(every, return_inverse=True)
-    weight = np.zeros((len(grams), len(languages)))
-    weight[place, own] = table["n"].to_numpy()
-    levels = [(grams, weight)]
-    for order in range(ORDER - 1, 0, -1):
-        above, counted = levels[-1]
-        shorter, place = np.unique(above & np.uint64((1 << (16 * order)) - 1), return_inverse=True)
-        kinds = np.zeros((len(shorter), len(languages)))
-        np.add.at(kinds, place, (counted > 0).astype(float))
-        levels.append((shorter, kinds))
-    levels.reverse()
-    floor = -np.log(len(levels[0][0]) + 1)
-    probability = np.full((1, len(languages)), np.exp(floor))
-    shape = LanguageModels(languages, [], [], [], [], float(floor), np.zeros(len(languages)), np.zeros(len(languages)))
-    for order, (grams, counted) in enumerate(levels, 1):
-        once, twice = (counted == 1).sum(axis=0), (counted == 2).sum(axis=0)
-        discount = np.where(once > 0, once / np.maximum(once + 2 * twice, 1), 0.5)
-        contexts, place = np.unique(grams >> _UNIT, return_inverse=True)
-        total, kinds = np.zeros((2, len(contexts), len(languages)))
-        np.add.at(total, place, counted)
-        np.add.at(kinds, place, (counted > 0).astype(float))
-        away = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1.0)
-        lower = probability[np.searchsorted(shape.grams[-1], grams & np.uint64((1 << (16 * (order - 1))) - 1))] if order > 1 else probability
-        probability = np.maximum(counted - discount, 0) / np.maximum(total[place], 1) + away[place] * lower
-        shape.grams.append(grams)
-        shape.logs.append(np.log(probability).astype(np.float32))
-        shape.contexts.append(contexts)
-        shape.backoff.append(np.log(away).astype(np.float32))
-    part = weight / np.maximum(weight.sum(axis=0), 1)
-    logs = shape.logs[-1] if len(levels[-1][0]) else np.zeros((0, len(languages)))
-    shape.mean = -(part * logs).sum(axis=0)
-    shape.deviation = np.sqrt(np.maximum((part * logs ** 2).sum(axis=0) - shape.mean ** 2, 0))
-    return shape
+    discounts = spark.createDataFrame(
+        [(r["order"], r["language"], number[r["language"]], r["once"] / (r["once"] + 2 * r["twice"]) if r["once"] else 0.5) for r in rare],
+        "order int, language string, code int, discount double")
+    floor = -float(np.log(levels[0].select("gram").distinct().count() + 1))
+
+    entries, lower = [], None
+    for order, level in enumerate(levels, 1):
+        own = level.join(F.broadcast(discounts.where(F.col("order") == order).drop("order")), "language").select(
+            "code", "gram", "n", "discount", F.shiftrightunsigned("gram", 16).alias("context"))
+        contexts = own.groupBy("code", "context").agg(
+            F.sum("n").alias("total"), (F.first("discount") * F.count(F.lit(1)) / F.sum("n")).alias("away"))
+        # All n-grams of order 1 share the empty context.
+        known = own.join(F.broadcast(contexts) if order == 1 else contexts, ["code", "context"])
+        if lower is None:
+            known = known.withColumn("lower", F.lit(float(np.exp(floor))))
+        else:
+            known = known.withColumn("shorter", F.col("gram").bitwiseAND(F.lit((1 << (16 * (order - 1))) - 1))).join(lower, ["code", "shorter"])
+        backed = F.col("away") * F.col("lower")
+        known = known.select("code", "gram", "n", backed.alias("backed"), (
+            F.greatest(F.col("n") - F.col("discount"), F.lit(0.0)) / F.col("total") + backed).alias("probability")).checkpoint()
+        lower = known.select("code", F.col("gram").alias("shorter"), F.col("probability").alias("lower"))
+        for place, table, key, value in ((2 * order - 2, known, "gram", F.log(F.col("probability") / F.col("backed"))),
+                                         (2 * order - 1, contexts, "context", F.log("away"))):
+            entries.append(table.select(F.lit(place).alias("place"), F.col(key).alias("key"), "code", value.cast("float").alias("value")))
+
+    log = F.log("probability")
+    spread = known.groupBy("code").agg(F.sum("n").alias("n"), F.sum(F.col("n") * log).alias("sum"), F.sum(F.col("n") * log * log).alias("squares"))
+    n, total, squares = np.array([tuple(r)[1:] for r in spread.orderBy("code").collect()], float).T
+    table = reduce(DataFrame.union, entries).checkpoint()
+    ranges = -(-table.count() // range_rows)
+    held = (table.where(F.pmod(F.xxhash64("key"), F.lit(ranges)) == part).toArrow() for part in range(ranges))
+    return LanguageModels(languages, floor, -total / n, np.sqrt(np.maximum(squares / n - (total / n) ** 2, 0)),
+                          [spark.sparkContext.broadcast(GramRange.of(rows)) for rows in held])
 
 
 def language_column(spark: SparkSession, models: LanguageModels, text: Column) -> Column:
     """A struct of language, score (0 to 1), entropy and reliable for each whole text."""
-    shared = spark.sparkContext.broadcast(models)
-
     @F.arrow_udf("language string, score double, entropy double, reliable boolean")
     def judge(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        fitted = shared.value
         for part in parts:
-            yield fitted.judge(part)
+            yield models.judge(part)
 
     return judge(text)

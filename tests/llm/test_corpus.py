@@ -220,18 +220,34 @@ def test_languages_are_told_apart(spark):
     syllables = {"x1": ["the", "ing", "ow", "st"], "x2": ["ñor", "que", "ado", "la"], "x3": ["ßen", "sch", "ich", "ü"]}
     make = lambda lang, n: " ".join("".join(rng.choice(syllables[lang]) for _ in range(rng.randrange(1, 4))) for _ in range(n))
     rows = [(i, make(lang, 30), lang) for i, lang in enumerate(["x1", "x2", "x3"] * 20)] + [(60, None, "x1"), (61, "words", None)]
-    models = languages.fit(languages.count_grams(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    counts = languages.count_grams(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    models = languages.fit(counts)
     tests = [make(lang, 5) for lang in ("x1", "x2", "x3")] + [None, "", "12 !?", "漢字 漢字 漢字 漢字 漢字"]
     found = frame(spark, tests).select("doc_id", languages.language_column(spark, models, F.col("text")).alias("f")).orderBy("doc_id").collect()
     assert [r["f"]["language"] for r in found][:6] == ["x1", "x2", "x3", "und", "und", "und"]
     assert [r["f"]["reliable"] for r in found] == [True, True, True, False, False, False, False]
     assert models.languages == ["x1", "x2", "x3"] and all(0 <= r["f"]["score"] <= 1 for r in found)
-    mass = np.exp(models.logs[-1]).sum() / len(models.contexts[-1])
+    grams = np.array([r["gram"] for r in counts.select("gram").distinct().collect()]).view(np.uint64)
+    mass = np.exp(models.log_probability(grams)).sum() / len(np.unique(grams >> np.uint64(16)))
     assert 0 < mass <= 3.0001
     nothing = languages.fit(languages.count_grams(frame(spark, ["a"]).where("false")))
     assert nothing.judge(pa.array(["a b", None]))[0].as_py()["language"] == "und"
 
 
+def test_rare_languages_keep_all_n_grams_beside_a_frequent_one(spark):
+    rng = random.Random(8)
+    # Made-up words: one language with many texts, one with a single text in which every word occurs once.
+    rows = [(" ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(40)), "much") for _ in range(60)] + [("漢字 仮名 平假 片假 言語 文章", "rare")]
+    counts = languages.count_grams(spark.createDataFrame(rows, "text string, lang string")).checkpoint()
+    whole, split = languages.fit(counts), languages.fit(counts, range_rows=counts.count() // 5)
+    assert len(whole.ranges) == 1 and len(split.ranges) > 5
+    assert whole.languages == split.languages == ["much", "rare"]
+    grams = np.array([r["gram"] for r in counts.select("gram").distinct().collect()]).view(np.uint64)
+    assert np.allclose(whole.log_probability(grams), split.log_probability(grams))
+    found = frame(spark, ["仮名 文章", "abcd hgfe"]).select("doc_id", languages.language_column(spark, split, F.col("text")).alias("f")).orderBy("doc_id").collect()
+    assert [r["f"]["language"] for r in found] == ["rare", "much"]
+
+
 def test_classifiers_learn_from_labels_and_score_every_row(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")

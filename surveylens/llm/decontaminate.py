@@ -5,12 +5,18 @@ the rest. The two masks are chosen so that any 13 aligned words with at most two
 replaced still agree on all hashed words of one mask somewhere. Equal hashes of a
 document and a test item give an alignment, and the words around it are compared
 to verify an overlap of at least 13 words of which four in five agree.
+
+An item of fewer than 13 words has to be there as a whole, with four in five words
+agreeing too; masks of its own length find every such copy. Items of up to four
+words are found as exact copies. In scripts written without spaces every character
+counts as a word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +30,8 @@ from surveylens.llm import words
 WINDOW = 13
 SIMILARITY = 0.8
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7))
-#: Items with fewer words are ordinary phrases and are not looked for.
-LEAST_WORDS = 5
+#: A character of a script written without spaces, with its marks.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*)"
 #: Text bytes of test items that one broadcast index covers; more items make more indexes.
 INDEX_BYTES = 32 << 20
 _LEAKS = "array<struct<item:string,first:long,last:long,agreed:long>>"
@@ -33,7 +39,7 @@ _LEAKS = "array<struct<item:string,first:long,last:long,agreed:long>>"
 
 def _plain(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the words in lower case without punctuation, where each text starts, and each word's place in its text."""
-    split = words.split(texts)
+    split = words.split(pc.replace_substring_regex(texts, _UNSPACED, r" \1 "))
     spelled = pc.replace_substring_regex(pc.utf8_lower(split.vocabulary), r"[^\pL\pN]+", "")
     full = pc.greater(pc.binary_length(spelled), 0).to_numpy(zero_copy_only=False)[split.codes]
     kept = np.concatenate([[0], np.cumsum(full)])
@@ -50,9 +56,22 @@ def _seeds(hashed: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     return total
 
 
+def short_masks(length: int) -> list[tuple[int, ...]]:
+    """Masks over a whole item of fewer than 13 words, one of which avoids the replaced words wherever these are.
+
+    The words form five blocks, and each mask leaves out as many blocks as words may be replaced.
+    """
+    replaced = length - int(np.ceil(SIMILARITY * length))
+    blocks = [block.tolist() for block in np.array_split(np.arange(length), 5)]
+    return [tuple(chain(*kept)) for kept in combinations(blocks, 5 - replaced)]
+
+
 @dataclass
 class SeedIndex:
-    """The seeds of a bounded set of test items, by mask: sorted hashes with the place of each."""
+    """The seeds of a bounded set of test items, by mask: sorted hashes with the place of each.
+
+    ``exact`` tells of each mask whether it covers every word of its items.
+    """
 
     items: list[str]
     tokens: np.ndarray
@@ -60,6 +79,7 @@ class SeedIndex:
     masks: list[tuple[int, ...]] = field(default_factory=list)
     seeds: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
     maybe: list[np.ndarray] = field(default_factory=list)
+    exact: list[bool] = field(default_factory=list)
 
     @classmethod
     def of(cls, items: list[str], texts: pa.Array) -> SeedIndex:
@@ -67,22 +87,28 @@ class SeedIndex:
         index = cls(items, tokens, starts)
         length = np.diff(starts)
         own = np.repeat(np.arange(len(items)), length)
-        short = [tuple(range(n)) for n in range(LEAST_WORDS, max(map(max, MASKS)) + 1)]
-        for mask in [*MASKS, *short]:
-            span = max(mask) + 1
-            seeds = _seeds(tokens, mask)
-            fits = own[:len(seeds)] == own[span - 1:span - 1 + len(seeds)]
-            fits &= (length[own[:len(seeds)]] == span) if mask in short else (length[own[:len(seeds)]] >= span)
-            place = np.flatnonzero(fits)
-            if len(place):
-                order = np.argsort(seeds[place], kind="stable")
-                index.masks.append(mask)
-                index.seeds.append((seeds[place][order], place[order]))
-                maybe = np.zeros(1 << 20, bool)
-                maybe[seeds[place] >> np.uint64(44)] = True
-                index.maybe.append(maybe)
+        for mask in MASKS:
+            fits = np.flatnonzero(own[:max(0, len(own) - max(mask))] == own[max(mask):])
+            index._add(mask, fits[length[own[fits]] >= WINDOW])
+        for n in range(1, WINDOW):
+            for mask in short_masks(n):
+                index._add(mask, starts[:-1][length == n], len(mask) == n)
         return index
 
+    def _add(self, mask: tuple[int, ...], place: np.ndarray, exact: bool = False) -> None:
+        if not len(place):
+            return
+        seeds = np.zeros(len(place), np.uint64)
+        for at in mask:
+            seeds += self.tokens[place + at] * words.COEFFICIENTS[at]
+        order = np.argsort(seeds, kind="stable")
+        maybe = np.zeros(1 << 20, bool)
+        maybe[seeds >> np.uint64(44)] = True
+        self.masks.append(mask)
+        self.seeds.append((seeds[order], place[order]))
+        self.maybe.append(maybe)
+        self.exact.append(exact)
+
     def leaks(self, texts: pa.Array) -> list[list[dict]]:
         """Per text, the best verified overlap with each test item: first and last word, and how many words agree."""
         out: list[list[dict]] = []
@@ -90,7 +116,7 @@ class SeedIndex:
             hashed, starts, place = _plain(part)
             doc = np.repeat(np.arange(len(part)), np.diff(starts))
             aligned = [np.zeros((0, 2), np.int64)]
-            for mask, (keys, at), maybe in zip(self.masks, self.seeds, self.maybe):
+            for mask, (keys, at), maybe, exact in zip(self.masks, self.seeds, self.maybe, self.exact):
                 seeds = _seeds(hashed, mask)
                 hits = np.flatnonzero(maybe[seeds >> np.uint64(44)])
                 hits = hits[doc[hits] == doc[hits + max(mask)]]
@@ -98,7 +124,9 @@ class SeedIndex:
                 n = high - low
                 token = at[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
                 here = np.repeat(hits, n)
-                aligned.append(np.stack([doc[here] * len(self.items) + np.searchsorted(self.starts, token, side="right") - 1, here - token], axis=1))
+                found = np.stack([doc[here] * len(self.items) + np.searchsorted(self.starts, token, side="right") - 1, here - token], axis=1)
+                # Exact copies are all equally good, so the first of each item will do.
+                aligned.append(found[np.unique(found[:, 0], return_index=True)[1]] if exact else found)
             best: dict[int, tuple[int, int, int]] = {}
             for pair, shift in np.unique(np.concatenate(aligned), axis=0):
                 d, item = divmod(int(pair), len(self.items))

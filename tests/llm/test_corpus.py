@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -204,11 +205,32 @@ def test_leaks_survive_replaced_words_and_leave_others_alone(spark):
     texts[7] = "so " + items[2] + " then"
     texts += [None, "", items[3]]
     rows = decontaminate.find_leaks(frame(spark, texts), benchmark).collect()
-    assert {(r["doc_id"], r["item_id"]) for r in rows} == {(3, 0), (5, 1), (7, 2)}
+    assert {(r["doc_id"], r["item_id"]) for r in rows} == {(3, 0), (5, 1), (7, 2), (22, 3)}
     assert next(r["first_word"] for r in rows if r["doc_id"] == 3) == 300
     assert decontaminate.find_leaks(frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_with_every_allowed_replacement():
+    for n in range(1, 13):
+        item = [f"q{i}" for i in range(n)]
+        index = decontaminate.SeedIndex.of(["x"], pa.array([" ".join(item)]))
+        for replaced in range(4):
+            places = list(combinations(range(n), replaced))
+            texts = [" ".join(["so", *("other" if i in at else w for i, w in enumerate(item)), "then"]) for at in places]
+            allowed = n - replaced >= 0.8 * n
+            assert [[(f["first"], f["last"], f["agreed"]) for f in found] for found in index.leaks(pa.array(texts, pa.string()))] == [
+                [(1, n, n - replaced)] if allowed else []] * len(places)
+
+
+def test_items_without_spaces_are_found_inside_longer_text():
+    # Made-up items: one with a replaced character in the text, one of two characters, one in Thai.
+    items = ["日本の首都はどこですか", "漢字", "กรุงเทพ"]
+    index = decontaminate.SeedIndex.of(["a", "b", "c"], pa.array(items))
+    found = index.leaks(pa.array(["問題:日本の首部はどこですか。答え", "この漢字は難しい", "漢の字", "ที่กรุงเทพครับ", None]))
+    assert [[f["item"] for f in leaks] for leaks in found] == [["a"], ["b"], [], ["c"], []]
+    assert found[0][0]["last"] - found[0][0]["first"] == 10 and found[0][0]["agreed"] == 10
+
+
 def test_masks_hit_every_pair_of_replaced_words():
     for a in range(13):
         for b in range(a, 13):

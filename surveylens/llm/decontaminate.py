@@ -172,14 +172,15 @@ def leak_column(spark: SparkSession, benchmark: DataFrame, text: Column, item: s
 
     The items are indexed in groups of at most about ``INDEX_BYTES`` of text, each
     sent to every task, whatever the number of items. Null and empty texts or
-    items share nothing; repeated items are reported once each.
+    items share nothing; repeated items are reported once each. An item without an
+    id is looked for like any other and reported with a null id.
     """
-    items = benchmark.where(F.col(item).isNotNull() & F.col(item_text).isNotNull()).select(F.col(item).cast("string"), F.col(item_text))
+    items = benchmark.where(F.col(item_text).isNotNull()).select(F.col(item).cast("string"), F.col(item_text))
     size = items.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
     groups = -(-size // INDEX_BYTES)
     found = []
     for group in range(groups):
-        table = items.where(F.pmod(F.xxhash64(item), F.lit(groups)) == group).dropDuplicates().toArrow().combine_chunks()
+        table = items.where(F.pmod(F.xxhash64(item, item_text), F.lit(groups)) == group).dropDuplicates().toArrow().combine_chunks()
         if not len(table):
             continue
         texts = table.column(1).combine_chunks()

@@ -210,6 +210,13 @@ def test_leaks_survive_replaced_words_and_leave_others_alone(spark):
     assert decontaminate.find_leaks(frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_items_without_an_id_are_reported_with_a_null_id(spark):
+    item = prose(random.Random(9), 20, 5000)
+    benchmark = spark.createDataFrame([(None, item), (1, None)], "item_id long, text string")
+    rows = decontaminate.find_leaks(frame(spark, ["so " + item, "other words"]), benchmark).collect()
+    assert [(r["doc_id"], r["item_id"], r["agreed_words"]) for r in rows] == [(0, None, 20)]
+
+
 def test_short_items_are_found_with_every_allowed_replacement():
     for n in range(1, 13):
         item = [f"q{i}" for i in range(n)]

@@ -45,6 +45,6 @@ def global_rank(df: DataFrame, order_col: str, rank_name: str = "position",
     # One row per partition: a size bounded by the partition count.
     return (
         ranged.join(F.broadcast(offsets), "_part")
-        .withColumn(rank_name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
+        .withColumn(rank_name, (F.col("_offset") + F.col("_local") + 1).cast("long"))
         .drop("_rid", "_part", "_local", "_offset")
     )

@@ -123,7 +123,7 @@ def transport_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("MTRANS").alias("category")).agg(F.count(F.lit(1)).alias("n_rows"))
     )
     ranked = global_rank(counts, "category", "position")
-    return ranked.select("category", "position", (F.col("position") == 1).alias("is_baseline"), "n_rows")
+    return ranked.select("category", F.col("position").cast("int").alias("position"), (F.col("position") == 1).alias("is_baseline"), "n_rows")
 
 
 def holdout_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

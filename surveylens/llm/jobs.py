@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveylens.llm import classifiers, decontaminate, exact_dedup, languages, licenses, mixing, passages, quality, shards, simhash, toxicity
+from surveylens.llm import (
+    classifiers, decontaminate, exact_dedup, languages, licenses, mixing, packing, passages, quality, resampling, shards, simhash, toxicity,
+)
 
 #: Labelled documents that a classifier is fitted on at most (on average; see ``labelled_features``).
 TRAINING_ROWS = 6000
@@ -101,3 +105,20 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the 13-word passages that a document with a smaller id holds too: counts and a digest."""
     return passages.remove_repeats(_documents(spark, data_dir))
+
+
+def target_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weight by its likeness to the benchmark texts, and the rank of the five in a hundred drawn."""
+    found = resampling.resample(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), percent=5, least_words=20, seed=42)
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every piece of every tokenized document with its place in sequences of up to 2048 tokens; id 1 closes a document.
+
+    The tokenizer's file lies in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(_documents(spark, data_dir), path, end=1)
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset", "context", "step")

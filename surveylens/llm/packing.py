@@ -17,11 +17,11 @@ import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,34 +32,57 @@ from surveylens.llm import words
 CONTEXTS = (256, 512, 1024, 2048)
 #: Tokens of one training step on average; the sequences packed together are dealt evenly to steps.
 STEP_TOKENS = 16 * 2048
+#: Words whose ids a Python worker remembers, in about 200 bytes each.
+MOST_WORDS = 1 << 20
 # Sequences are numbered within a task; the bits above hold the task's number.
 _TASK_BITS = 33
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> Tokenizer:
-    # The cores of a machine are shared out by Spark.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_str(definition)
-
-
-def token_ids(tokenizer: Tokenizer, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' ids in a row, each text closed by ``end``, and where each text starts.
+class WordCoder:
+    """Token ids of texts by way of their words, each of which the tokenizer sees once.
 
-    The tokenizer has to treat words between white space apart, as it then needs to
-    see each distinct word of the slice only once.
+    The tokenizer has to treat words between white space apart. Known words are kept
+    over texts, up to ``MOST_WORDS``; then the memory starts afresh.
     """
-    split = words.split(texts)
-    pieces = [e.ids for e in tokenizer.encode_batch_fast(split.vocabulary.to_pylist(), add_special_tokens=False)] + [[end]]
-    lengths = np.array([len(p) for p in pieces])
-    first = np.cumsum(lengths) - lengths
-    flat = np.concatenate([np.asarray(p, "<u4") for p in pieces])
-    codes = np.insert(split.codes, split.starts[1:], len(pieces) - 1)
-    n = lengths[codes]
-    ends = np.cumsum(n)
-    ids = flat[np.repeat(first[codes] - ends + n, n) + np.arange(n.sum())]
-    starts = np.concatenate([[0], ends[split.starts[1:] + np.arange(len(texts))]])
-    return ids, starts
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        self._forget()
+
+    def _forget(self) -> None:
+        self._number: dict[str, int] = {}
+        self._lengths = np.zeros(0, np.int64)
+        self._ids = np.zeros(0, "<u4")
+
+    def _numbers(self, vocabulary: list[str]) -> np.ndarray:
+        """The number of each word, new ones being tokenized first."""
+        if len(self._number) + len(vocabulary) > MOST_WORDS:
+            self._forget()
+        new = [w for w in vocabulary if w not in self._number]
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        self._number.update(zip(new, range(len(self._number), len(self._number) + len(new))))
+        self._lengths = np.append(self._lengths, np.fromiter(map(len, found), np.int64, len(found)))
+        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(found), "<u4"))
+        return np.fromiter(map(self._number.__getitem__, vocabulary), np.int64, len(vocabulary))
+
+    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids in a row, each text closed by ``end``, and where each text starts."""
+        split = words.split(texts)
+        coded = self._numbers(split.vocabulary.to_pylist())[split.codes]
+        lengths = np.append(self._lengths, 1)
+        flat = np.append(self._ids, np.uint32(end))
+        codes = np.insert(coded, split.starts[1:], len(self._lengths))
+        n = lengths[codes]
+        ends = np.cumsum(n)
+        ids = flat[np.repeat((np.cumsum(lengths) - lengths)[codes] - ends + n, n) + np.arange(n.sum())]
+        return ids, np.concatenate([[0], ends[split.starts[1:] + np.arange(len(texts))]])
+
+
+@lru_cache(maxsize=1)
+def _coder(definition: str) -> WordCoder:
+    # The cores of a machine are shared out by Spark.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordCoder(Tokenizer.from_str(definition))
 
 
 @dataclass
@@ -166,7 +189,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end: int, contexts: Seq
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition.value)
+        coder = _coder(definition.value)
         base = TaskContext.get().partitionId() << _TASK_BITS
         pool, key_type, sequences, steps = Pool(max(contexts)), None, 0, 0
 
@@ -189,7 +212,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end: int, contexts: Seq
         for batch in batches:
             keys, key_type, at = batch.column(0).to_pylist(), batch.column(0).type, 0
             for part in words.slices(batch.column(1)):
-                ids, starts = token_ids(tokenizer, pc.fill_null(part, ""), end)
+                ids, starts = coder.encode(part, end)
                 for k, low, high in zip(keys[at:at + len(part)], starts.tolist(), starts[1:].tolist()):
                     pool.add(Piece(k, 0, ids[low:high], high - low))
                 at += len(part)

@@ -26,12 +26,15 @@ def made_up_texts():
     return texts + [texts[0], None, "", " \n\t", "é ́x  y z\u0085 ΑΣ Σ", "it's <|endoftext|>don't 12 3４", "\x00\x1f", "x" * 5000, "a b\n" * 90_000]
 
 
-def test_ids_equal_those_of_whole_texts(tokenizer_path):
+def test_ids_equal_those_of_whole_texts(tokenizer_path, monkeypatch):
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    texts = [t or "" for t in made_up_texts()]
-    ids, starts = packing.token_ids(tokenizer, pa.array(texts), 1)
-    for text, low, high in zip(texts, starts, starts[1:]):
-        assert ids[low:high].tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [1]
+    coder = packing.WordCoder(tokenizer)
+    monkeypatch.setattr(packing, "MOST_WORDS", 1000)
+    for texts in (made_up_texts(), ["Word1 word2", None], [], made_up_texts()[::-1]):
+        ids, starts = coder.encode(pa.array(texts, pa.string()), 1)
+        assert len(starts) == len(texts) + 1
+        for text, low, high in zip(texts, starts, starts[1:]):
+            assert ids[low:high].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
 
 
 def test_pieces_rebuild_every_document_and_fill_every_sequence(spark, tokenizer_path):
@@ -66,7 +69,7 @@ def test_short_documents_fill_the_gaps_of_long_windows():
     for i, size in enumerate([1500, 1400, 500, 400, 200, 96]):
         pool.add(packing.Piece(i, 0, np.zeros(size, "<u4"), size))
     packed = packing.pack(pool, packing.CONTEXTS, last=False)
-    assert [[p.key for p in s] for s in packed] == [[0, 2, 1]]
+    assert [[p.key for p in s] for s in packed] == [[0, 2, 1], [1, 3, 4, 5]]
     assert [len(p.ids) for p in packed[0]] == [1500, 500, 48]
 
 

@@ -32,8 +32,8 @@ from surveylens.llm import words
 CONTEXTS = (256, 512, 1024, 2048)
 #: Tokens of one training step on average; the sequences packed together are dealt evenly to steps.
 STEP_TOKENS = 16 * 2048
-#: Words whose ids a Python worker remembers, in about 200 bytes each.
-MOST_WORDS = 1 << 20
+#: Words whose ids a Python worker remembers, in about 150 bytes each.
+MOST_WORDS = 1 << 21
 # Sequences are numbered within a task; the bits above hold the task's number.
 _TASK_BITS = 33
 
@@ -68,7 +68,7 @@ class WordCoder:
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row, each text closed by ``end``, and where each text starts."""
         split = words.split(texts)
-        coded = self._numbers(split.vocabulary.to_pylist())[split.codes]
+        coded = self._numbers(split.vocabulary.to_numpy(zero_copy_only=False).tolist())[split.codes]
         lengths = np.append(self._lengths, 1)
         flat = np.append(self._ids, np.uint32(end))
         codes = np.insert(coded, split.starts[1:], len(self._lengths))

@@ -51,7 +51,7 @@ def train_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     survey = split_by_answers(_load(spark, data_dir, f"{out}/ingest"))
     features = clean_for_model(survey, carry=[*LINE_KEYS, "is_test"])
     labelled = features.where(F.col("label").isNotNull())
-    bundle = fit_forest(labelled, keys=LINE_KEYS, unique=True)
+    bundle = fit_forest(labelled, keys=LINE_KEYS)
     bundle.save(f"{out}/forest", spark)
     has_label = F.col("label").isNotNull()
     counts = features.agg(

@@ -83,7 +83,7 @@ def parse_exports(manifest: DataFrame, lines: DataFrame, earlier_headers: DataFr
     announced = fresh.join(files.select("export_file"), "export_file", "left_semi")
     parsed = announced.select(
         "export_file", "line_no", "fresh", fields_of(_clean_line(F.col("line"), F.col("line_no"))).alias("fields"),
-        (F.trim(_clean_line(F.col("line"), F.col("line_no"))) == "").alias("blank"))
+        (~F.col("line").rlike(r"\S")).alias("blank"))
     headers = parsed.where(F.col("line_no") == 1).select(
         "export_file", F.col("fresh").alias("new_header"), F.col("fields").alias("header"),
         F.forall(F.array(*[F.lit(c) for c in spec.SURVEY_ANSWER_COLUMNS]),

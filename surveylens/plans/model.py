@@ -24,6 +24,7 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,14 +66,15 @@ class ForestBundle:
     def n_trees(self) -> int:
         return len(self.pipeline.stages[1].trees)
 
-    def predict(self, features: DataFrame, output: str = "predicted") -> DataFrame:
-        """Scale, assemble and predict; adds ``output`` with the predicted label."""
+    def predict(self, features: DataFrame, output: str = "predicted", confidence: str | None = None) -> DataFrame:
+        """Scale, assemble and predict; adds ``output`` with the predicted label, and ``confidence`` with its probability."""
         kept = {c: f"_in_{i}" for i, c in enumerate(features.columns)}
         carried = features.select(*[F.col(c).alias(k) for c, k in kept.items()],
                                   *[F.col(f) for f in self.feature_order])
         scaled = apply_scaler(carried, self.stats, self.feature_order)
         out = self.pipeline.transform(scaled)
-        return out.select(*[F.col(k).alias(c) for c, k in kept.items()], F.col("_predicted").alias(output))
+        sure = [F.array_max(vector_to_array("_probability")).alias(confidence)] if confidence else []
+        return out.select(*[F.col(k).alias(c) for c, k in kept.items()], F.col("_predicted").alias(output), *sure)
 
     def saved_path(self) -> str:
         """The storage folder of this bundle, once its save has finished (raises if it failed)."""
@@ -102,17 +104,14 @@ class ForestBundle:
                             ForestParams(**meta["params"]), path)
 
 
-def fit_forest(labelled: DataFrame, params: ForestParams = ForestParams(), keys: list[str] = KEYS,
-               unique: bool = False) -> ForestBundle:
+def fit_forest(labelled: DataFrame, params: ForestParams = ForestParams(), keys: list[str] = KEYS) -> ForestBundle:
     """Fit scaler and forest on the training side of ``labelled`` (which carries ``is_test``).
 
-    Training rows are spread round-robin over partitions whose number follows from the number of rows
-    (Spark sorts each map partition before a round-robin exchange, so the
-    placement repeats on a rerun or task retry) and sorted by key within them,
-    so a refit with the same seed and data draws the same bootstrap samples and
-    gives the same trees. Round-robin rather than hashing the key keeps many
-    copies of one answer sheet from piling into a single partition. Where ``keys``
-    are ``unique`` they are hashed, so that not even the order of rows matters.
+    The bootstrap samples follow from where each training row stands, so rows are
+    dealt to partitions and sorted by a hash of ``keys``, features and label: the same
+    seed and rows give the same trees, however the rows were stored. Copies of a row are
+    counted, numbered and hashed with their number, so that a sheet delivered very many
+    times does not pile up in one partition.
     """
     spark = labelled.sparkSession
     train = labelled.where(~F.col("is_test"))
@@ -120,10 +119,13 @@ def fit_forest(labelled: DataFrame, params: ForestParams = ForestParams(), keys:
     indexer = StringIndexer(inputCol="label", outputCol="_label_index", stringOrderType="alphabetAsc").fit(train)
     assembler = VectorAssembler(inputCols=spec.FEATURE_ORDER, outputCol="_features")
     n = params.fit_partitions or partitions_for(spark, max(stats.counts))
+    content = [*keys, *spec.FEATURE_ORDER, "label"]
+    numbered = (train.groupBy(*content).agg(F.count(F.lit(1)).alias("_copies"))
+                .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).withColumn("_place", F.xxhash64(*content, "_copy")))
     ready = (
-        indexer.transform(assembler.transform(apply_scaler(train, stats)))
-        .select(*keys, "_features", "_label_index")
-        .repartition(n, *(keys if unique else [])).sortWithinPartitions(*keys)
+        indexer.transform(assembler.transform(apply_scaler(numbered, stats)))
+        .select("_place", "_features", "_label_index")
+        .repartition(n, "_place").sortWithinPartitions("_place")
     )
     # Trees are grown level by level, each level one pass over the rows: keep them cached.
     ready = ready.persist(StorageLevel.MEMORY_AND_DISK)

@@ -33,13 +33,14 @@ def test_summary_and_recall(spark, data_dir):
     assert sum(r["n_correct"] for r in recall) / sum(r["n_test"] for r in recall) == pytest.approx(acc)
 
 
-def test_refit_gives_same_predictions(spark, data_dir):
+def test_refit_gives_same_predictions_in_any_file_layout(spark, data_dir):
     labelled = model.labelled_features(spark, data_dir)
     params = model.ForestParams(num_trees=10, max_depth=8)
     test = labelled.where("is_test")
     a = model.fit_forest(labelled, params).predict(test).select("response_id", "revision", "predicted")
-    b = model.fit_forest(labelled, params).predict(test).select("response_id", "revision", "predicted")
+    b = model.fit_forest(labelled.repartition(3), params).predict(test).select("response_id", "revision", "predicted")
     assert a.exceptAll(b).count() == 0
+    assert model.fit_forest(labelled.coalesce(1), params).predict(test).select(a.columns).exceptAll(a).count() == 0
 
 
 def test_save_and_reload(spark, data_dir):

@@ -44,6 +44,13 @@ class ScalerStats:
     scales: tuple[float, ...]
     counts: tuple[int, ...]
 
+    def rounded(self) -> ScalerStats:
+        """The same to nine digits, which do not depend on the order in which the rows were added up."""
+        def short(values: tuple) -> tuple:
+            return tuple(v if v is None else float(f"{v:.9g}") for v in values)
+
+        return ScalerStats(self.features, short(self.means), short(self.scales), self.counts)
+
     def rows(self) -> list[tuple]:
         return [(f, i + 1, n, m, s) for i, (f, m, s, n) in
                 enumerate(zip(self.features, self.means, self.scales, self.counts))]

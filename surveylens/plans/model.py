@@ -115,7 +115,7 @@ def fit_forest(labelled: DataFrame, params: ForestParams = ForestParams(), keys:
     """
     spark = labelled.sparkSession
     train = labelled.where(~F.col("is_test"))
-    stats = fit_scaler(train)
+    stats = fit_scaler(train).rounded()
     indexer = StringIndexer(inputCol="label", outputCol="_label_index", stringOrderType="alphabetAsc").fit(train)
     assembler = VectorAssembler(inputCols=spec.FEATURE_ORDER, outputCol="_features")
     n = params.fit_partitions or partitions_for(spark, max(stats.counts))

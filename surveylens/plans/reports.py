@@ -248,18 +248,22 @@ def association(long: DataFrame, question: str, answer: str, group: str) -> Data
     return found.select(question, "n_rows", F.when(F.col("_fewest") > 0, strength).alias("cramers_v"))
 
 
-def habit_association(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Habit and history questions, ranked by how strongly their answers go with the weight group.
+def habit_answers(raw: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The weight group of every row and its answers to the habit and history questions as text, and the questions.
 
-    Text answers outside the code lists and missing answers are left out; vegetables count in whole numbers.
+    Text answers outside the code lists are null; vegetables count in whole numbers.
     """
     columns = report_columns() | {
         "vegetables": round_to_whole(clean_double("FCVC")),
         "snacking": recode_or_null(spec.FREQUENCY_LABELS, "CAEC"), "alcohol": recode_or_null(spec.FREQUENCY_LABELS, "CALC"),
         "transport": recode_or_null(spec.TRANSPORT_LABELS, "MTRANS")}
     questions = HABIT_QUESTIONS + ["vegetables", "main_meals", "water", "activity", "screen_time"]
-    answers = survey_responses(spark, data_dir).select(
-        columns["weight_group"].alias("weight_group"), *[columns[q].cast("string").alias(q) for q in questions])
+    return raw.select(columns["weight_group"].alias("weight_group"), *[columns[q].cast("string").alias(q) for q in questions]), questions
+
+
+def habit_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Habit and history questions, ranked by how strongly their answers go with the weight group; missing answers are left out."""
+    answers, questions = habit_answers(survey_responses(spark, data_dir))
     found = association(answers.unpivot(["weight_group"], questions, "question", "answer"), "question", "answer", "weight_group")
     # One row per question, so the ranking needs no partitions.
     strongest = Window.partitionBy(F.lit(0)).orderBy(F.desc_nulls_last("cramers_v"), "question")

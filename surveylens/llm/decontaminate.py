@@ -56,6 +56,38 @@ def _seeds(hashed: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     return total
 
 
+def _gaps(seeds: np.ndarray, text: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """How far before each place the same seed stands in the same text; 0 if it does not."""
+    order = np.lexsort((place, text, seeds))
+    same = (seeds[order][1:] == seeds[order][:-1]) & (text[order][1:] == text[order][:-1])
+    gap = np.zeros(len(seeds), np.int64)
+    gap[order[1:]] = np.where(same, np.diff(place[order]), 0)
+    return gap
+
+
+def _meetings(keys: np.ndarray, gaps: np.ndarray, at: np.ndarray, seeds: np.ndarray, own_gaps: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in test items and in texts that share a seed, once per alignment of repeated words.
+
+    If the seed also stands the same distance before both places, that earlier meeting
+    gives the same alignment, so this one is left out. Text that repeats itself thus
+    gives as many meetings as it has words, not their square. ``keys`` and ``gaps`` are sorted together.
+    """
+    distinct, first = np.unique(keys, return_index=True)
+    if not len(distinct) or not len(seeds):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    rank = np.minimum(np.searchsorted(distinct, seeds), len(distinct) - 1)
+    known = np.flatnonzero(distinct[rank] == seeds)
+    rank, gap, hits = rank[known], own_gaps[known], hits[known]
+    ends = np.append(first[1:], len(keys))
+    both = np.repeat(np.arange(len(distinct)), ends - first) * (1 << 32) + gaps
+    # A place without an earlier one meets all.
+    wanted = rank * (1 << 32) + gap
+    low = np.where(gap > 0, np.searchsorted(both, wanted), ends[rank])
+    high = np.where(gap > 0, np.searchsorted(both, wanted, side="right"), ends[rank])
+    start, n = np.concatenate([first[rank], high]), np.concatenate([low - first[rank], ends[rank] - high])
+    return at[np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())], np.repeat(np.concatenate([hits, hits]), n)
+
+
 def short_masks(length: int) -> list[tuple[int, ...]]:
     """Masks over a whole item of fewer than 13 words, one of which avoids the replaced words wherever these are.
 
@@ -77,7 +109,7 @@ class SeedIndex:
     tokens: np.ndarray
     starts: np.ndarray
     masks: list[tuple[int, ...]] = field(default_factory=list)
-    seeds: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
+    seeds: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=list)
     maybe: list[np.ndarray] = field(default_factory=list)
     exact: list[bool] = field(default_factory=list)
 
@@ -101,11 +133,12 @@ class SeedIndex:
         seeds = np.zeros(len(place), np.uint64)
         for at in mask:
             seeds += self.tokens[place + at] * words.COEFFICIENTS[at]
-        order = np.argsort(seeds, kind="stable")
+        gap = _gaps(seeds, np.searchsorted(self.starts, place, side="right"), place)
+        order = np.lexsort((gap, seeds))
         maybe = np.zeros(1 << 20, bool)
         maybe[seeds >> np.uint64(44)] = True
         self.masks.append(mask)
-        self.seeds.append((seeds[order], place[order]))
+        self.seeds.append((seeds[order], gap[order], place[order]))
         self.maybe.append(maybe)
         self.exact.append(exact)
 
@@ -116,14 +149,11 @@ class SeedIndex:
             hashed, starts, place = _plain(part)
             doc = np.repeat(np.arange(len(part)), np.diff(starts))
             aligned = [np.zeros((0, 2), np.int64)]
-            for mask, (keys, at), maybe, exact in zip(self.masks, self.seeds, self.maybe, self.exact):
+            for mask, (keys, gaps, at), maybe, exact in zip(self.masks, self.seeds, self.maybe, self.exact):
                 seeds = _seeds(hashed, mask)
                 hits = np.flatnonzero(maybe[seeds >> np.uint64(44)])
                 hits = hits[doc[hits] == doc[hits + max(mask)]]
-                low, high = np.searchsorted(keys, seeds[hits]), np.searchsorted(keys, seeds[hits], side="right")
-                n = high - low
-                token = at[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
-                here = np.repeat(hits, n)
+                token, here = _meetings(keys, gaps, at, seeds[hits], _gaps(seeds[hits], doc[hits], hits), hits)
                 found = np.stack([doc[here] * len(self.items) + np.searchsorted(self.starts, token, side="right") - 1, here - token], axis=1)
                 # Exact copies are all equally good, so the first of each item will do.
                 aligned.append(found[np.unique(found[:, 0], return_index=True)[1]] if exact else found)
@@ -132,6 +162,8 @@ class SeedIndex:
                 d, item = divmod(int(pair), len(self.items))
                 a = max(starts[d], self.starts[item] + shift)
                 b = min(starts[d + 1], self.starts[item + 1] + shift)
+                if b - a <= best.get(pair, (0, 0, 0))[2]:
+                    continue
                 found = self._overlap(hashed[a:b] == self.tokens[a - shift:b - shift], int(self.starts[item + 1] - self.starts[item]))
                 if found and found[2] > best.get(pair, (0, 0, 0))[2]:
                     best[pair] = (int(place[a + found[0]]), int(place[a + found[1]]), found[2])

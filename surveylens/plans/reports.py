@@ -312,14 +312,14 @@ def bmi_range_by_level_and_campaign(spark: SparkSession, data_dir: str) -> DataF
 PANEL_KEYS = ["gender", "weight_level", "weight_group", "family_history"]
 
 
-def panel_cells(report: DataFrame) -> DataFrame:
-    """Rows per combination of the dashboard's categories, with the count and sum of each measure.
+def panel_cells(report: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+    """Rows per combination of the dashboard's categories (and extra keys), with the count and sum of each measure.
 
     These are a few hundred rows at most, whatever the size of the report, and
     every panel and the segment check follow from them.
     """
     measures = MEASURES + ["activity"]
-    return report.groupBy(*PANEL_KEYS).agg(
+    return report.groupBy(*(extra_keys or []), *PANEL_KEYS).agg(
         F.count(F.lit(1)).alias("n_rows"), *[F.count(m).alias(f"n_{m}") for m in measures],
         *[F.sum(F.col(m).cast("double")).alias(f"sum_{m}") for m in measures])
 

@@ -7,6 +7,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +55,7 @@ def labelled_features(docs: DataFrame, labels: DataFrame, label: str, features:
     sample = (docs.select(F.col(key).alias("_doc"), F.col(text).alias("_text")).join(chosen, F.col("_doc") == F.col("_key"))
               .select(F.col("_doc").cast("string"), "_label", "_text")
               .mapInArrow(extract, "key string, label int, buckets array<int>, counts array<float>"))
-    table = sample.toArrow().sort_by("key")
-    keep = [(int(label), np.asarray(b.values), np.asarray(c.values)) for label, b, c in
-            zip(table["label"].to_pylist(), table["buckets"], table["counts"])]
-    return keep
+    # Rows are taken in the order of their keys without a second copy of the table.
+    table = sample.toArrow()
+    labels, buckets, counts = table["label"].to_pylist(), table["buckets"], table["counts"]
+    return [(int(labels[i]), np.asarray(buckets[i].values), np.asarray(counts[i].values)) for i in pc.sort_indices(table["key"]).to_pylist()]

@@ -21,6 +21,10 @@ from surveylens.session import checkpoint_dir
 
 #: Distinct digests per bucket, on average.
 BUCKET = 100_000
+#: A digest is frequent if it holds over one part in so many of all copies; so there are fewer frequent ones than this.
+FREQUENT = 1000
+#: Repeated digests that are sent to every task at most, eight bytes each; beyond that, texts are combined before they are screened.
+MOST_REPEATED = 1_000_000
 
 
 def sha256(text: Column) -> Column:
@@ -40,6 +44,17 @@ def _screen(new: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
     return new.assign(known=held.may_hold(new["probe"].to_numpy().view(np.uint64)) if len(new) else False)
 
 
+def _with_counts(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """``rows`` with what ``counts`` holds for their digest, if anything.
+
+    Rows of frequent digests stay where they are, so no task receives a large group of copies.
+    """
+    copies = counts.agg(F.sum("n")).first()[0] or 0
+    frequent = counts.where(F.col("n") > copies / FREQUENT)
+    others = rows.join(F.broadcast(frequent.select("digest")), "digest", "left_anti")
+    return rows.join(F.broadcast(frequent), "digest").unionByName(others.join(counts, "digest", "left"))
+
+
 def deduplicate(snapshot: DataFrame, batch: DataFrame, key: str = "doc_id", text: str = "text",
                 digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """One row per row of ``snapshot`` and ``batch``: its ``digest``, ``keep_id``, ``group_size`` and whether it is ``kept``.
@@ -70,14 +85,19 @@ def deduplicate(snapshot: DataFrame, batch: DataFrame, key: str = "doc_id", text
     shared = exact.unionByName(screened.where("NOT known").drop("known")).where("n > 1").checkpoint()
 
     texts = snapshot.select(F.col(key).alias("key"), content.alias("bytes")).unionByName(batch.select(F.col(key).alias("key"), content.alias("bytes")))
+    texts = texts.withColumn("digest", digest(F.col("bytes")))
+    suspected = texts
+    if shared.count() <= MOST_REPEATED:
+        repeated = F.broadcast(shared.select(F.xxhash64("digest").alias("probe")))
+        suspected = texts.withColumn("probe", F.xxhash64("digest")).join(repeated, "probe", "left_semi").drop("probe")
     # Copies are combined before the shuffle, so a large group of them reaches it as a few rows.
-    by_bytes = (texts.withColumn("digest", digest(F.col("bytes"))).groupBy("digest", "bytes")
+    by_bytes = (suspected.groupBy("digest", "bytes")
                 .agg(F.max("key").alias("keep"), F.count(F.lit(1)).alias("n")).join(shared.select("digest"), "digest"))
     clashes = by_bytes.groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("digest").checkpoint()
-    found = marked.join(shared, "digest", "left")
+    found = _with_counts(marked, shared)
     if not clashes.isEmpty():
         own = by_bytes.join(clashes, "digest").withColumnRenamed("bytes", "held")
-        apart = (texts.withColumn("digest", digest(F.col("bytes"))).join(own, ["digest"]).where("bytes = held")
+        apart = (texts.join(own, ["digest"]).where("bytes = held")
                  .select("key", "digest", "keep", "n"))
         found = found.join(clashes, "digest", "left_anti").select("key", "digest", "keep", "n").unionByName(apart)
     keep = F.when(F.col("n") > 1, F.col("keep")).otherwise(F.col("key"))

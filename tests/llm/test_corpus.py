@@ -135,7 +135,10 @@ def test_mix_makes_up_for_a_long_document(spark):
         assert all(abs(r["taken"] - r["target"]) <= 40 for r in taken)
 
 
-def test_exact_dedup_equals_grouping_even_with_a_weak_digest(spark, odd_texts):
+@pytest.mark.parametrize(("frequent", "most_repeated"), [(exact_dedup.FREQUENT, exact_dedup.MOST_REPEATED), (3, 0)])
+def test_exact_dedup_equals_grouping_even_with_a_weak_digest(spark, odd_texts, monkeypatch, frequent, most_repeated):
+    monkeypatch.setattr(exact_dedup, "FREQUENT", frequent)
+    monkeypatch.setattr(exact_dedup, "MOST_REPEATED", most_repeated)
     docs = frame(spark, odd_texts)
     groups = defaultdict(list)
     for i, t in enumerate(odd_texts):

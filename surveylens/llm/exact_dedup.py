@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surveylens.llm.fuse_filter import FuseFilter
+from surveylens.llm.fuse_filter import FuseFilter, build_filters
 from surveylens.session import checkpoint_dir
 
 #: Distinct digests per bucket, on average.
@@ -31,11 +31,6 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def _build(rows: pd.DataFrame) -> pd.DataFrame:
-    built = FuseFilter.build(rows["probe"].to_numpy().view(np.uint64))
-    return pd.DataFrame({"bucket": [rows["bucket"].iloc[0]], "seed": [built.seed], "segment": [built.segment], "slots": [built.slots.tobytes()]})
-
-
 def _screen(new: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
     if not len(stored):
         return new.assign(known=False)
@@ -75,8 +70,7 @@ def deduplicate(snapshot: DataFrame, batch: DataFrame, key: str = "doc_id", text
     classes = marked.groupBy("stored", "digest").agg(F.max("key").alias("keep"), F.count(F.lit(1)).alias("n")).checkpoint()
     buckets = F.lit(-(-classes.count() // BUCKET) or 1)
     dealt = classes.withColumn("probe", F.xxhash64("digest")).withColumn("bucket", F.pmod("probe", buckets))
-    filters = (dealt.where("stored").select("bucket", "probe").groupBy("bucket")
-               .applyInPandas(_build, "bucket long, seed long, segment long, slots binary"))
+    filters = build_filters(dealt.where("stored").select("bucket", "probe"))
     arriving = dealt.where("NOT stored").drop("stored")
     screened = (arriving.groupBy("bucket").cogroup(filters.groupBy("bucket"))
                 .applyInPandas(_screen, arriving.withColumn("known", F.lit(True)).schema).select("digest", "keep", "n", "known").checkpoint())

@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 
 from surveylens.llm.words import mixed
 
@@ -67,3 +69,30 @@ class FuseFilter:
         """True for every key of the set, and for about one in 256 others."""
         places, prints = self._places(keys, self.seed, self.segment, len(self.slots))
         return (self.slots[places[0]] ^ self.slots[places[1]] ^ self.slots[places[2]]) == prints
+
+
+def build_filters(keys: DataFrame) -> DataFrame:
+    """A filter per ``bucket`` of the keys in ``probe`` (both long), as the columns seed, segment and slots; each is built in a task."""
+
+    def build(rows: pd.DataFrame) -> pd.DataFrame:
+        built = FuseFilter.build(rows["probe"].to_numpy().view(np.uint64))
+        return pd.DataFrame({"bucket": [rows["bucket"].iloc[0]], "seed": [built.seed], "segment": [built.segment], "slots": [built.slots.tobytes()]})
+
+    return keys.groupBy("bucket").applyInPandas(build, "bucket long, seed long, segment long, slots binary")
+
+
+@dataclass
+class FilterSet:
+    """Filters of keys that are dealt by their lowest bits; a bucket without keys has no filter."""
+
+    filters: list[FuseFilter | None]
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        """True for every key of the set, and for about one in 256 others."""
+        found = np.zeros(len(keys), bool)
+        bucket = keys & np.uint64(len(self.filters) - 1)
+        for number, held in enumerate(self.filters):
+            if held:
+                own = np.flatnonzero(bucket == number)
+                found[own] = held.may_hold(keys[own])
+        return found

@@ -3,7 +3,7 @@
 A window is a run of consecutive words. Each has an anchor, the least hash among
 the short word runs inside it, which about one window in five shares with none of
 its neighbours. Anchors that only one document has rule out most of the text with
-little to shuffle. The windows of the others are then compared by hash over all
+little to shuffle. The windows of the others are then compared by two hashes over all
 documents, and every word in a window that a document with a smaller key has too is
 removed.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveylens.llm import words
-from surveylens.llm.fuse_filter import FuseFilter
+from surveylens.llm.fuse_filter import FilterSet, FuseFilter, build_filters
 from surveylens.session import checkpoint_dir
 
 WINDOW = 13
@@ -31,14 +31,18 @@ RUN = 5
 MOST_KEYS = 2_000_000
 #: Shared anchors that go into a filter for every task at most (nine bits each); more are joined to the documents.
 MOST_ANCHORS = 16_000_000
+#: Anchors per filter, on average; each is built in one task.
+FILTER_ANCHORS = 1_000_000
+#: A window is frequent if it holds over one part in so many of all repeats; so there are fewer frequent ones than this.
+FREQUENT = 1000
 
 
-def _rolled(hashed: np.ndarray, size: int) -> np.ndarray:
-    """A hash of every ``size`` consecutive words."""
+def _rolled(hashed: np.ndarray, size: int, first: int = 0) -> np.ndarray:
+    """A hash of every ``size`` consecutive words; another ``first`` coefficient gives another hash."""
     places = max(0, len(hashed) - size + 1)
     total = np.zeros(places, np.uint64)
     for at in range(size):
-        total += hashed[at:at + places] * words.COEFFICIENTS[at]
+        total += hashed[at:at + places] * words.COEFFICIENTS[first + at]
     return words.mixed(total)
 
 
@@ -76,8 +80,8 @@ def _anchors(text: Column) -> Column:
     return of(text)
 
 
-_PLACES = "array<struct<first:int,window:long>>"
-_PLACE = pa.struct([("first", pa.int32()), ("window", pa.int64())])
+_PLACES = "array<struct<first:int,window:long,second:long>>"
+_PLACE = pa.struct([("first", pa.int32()), ("window", pa.int64()), ("second", pa.int64())])
 
 
 def _paired(doc: np.ndarray, anchor: np.ndarray) -> np.ndarray:
@@ -85,7 +89,7 @@ def _paired(doc: np.ndarray, anchor: np.ndarray) -> np.ndarray:
 
 
 def _hashed(texts: pa.Array, wanted: Callable[[np.ndarray, np.ndarray, int, int], np.ndarray]) -> pa.Array:
-    """First word and hash of each text's windows for whose document, anchor and place in ``texts`` ``wanted`` is true."""
+    """First word and both hashes of each text's windows for whose document, anchor and place in ``texts`` ``wanted`` is true."""
     found, at = [pa.array([], pa.list_(_PLACE))], 0
     for piece in words.slices(texts):
         split = words.split(piece)
@@ -93,8 +97,8 @@ def _hashed(texts: pa.Array, wanted: Callable[[np.ndarray, np.ndarray, int, int]
         hit = wanted(doc, anchor, at, len(piece))
         at += len(piece)
         doc, first = doc[hit], first[hit]
-        window = _rolled(hashed, WINDOW)[first] if len(first) else np.zeros(0, np.uint64)
-        rows = pa.StructArray.from_arrays([pa.array((first - split.starts[doc]).astype(np.int32)), pa.array(window.view(np.int64))], fields=list(_PLACE))
+        both = [pa.array((_rolled(hashed, WINDOW, at)[first] if len(first) else np.zeros(0, np.uint64)).view(np.int64)) for at in (0, WINDOW)]
+        rows = pa.StructArray.from_arrays([pa.array((first - split.starts[doc]).astype(np.int32)), *both], fields=list(_PLACE))
         found.append(_lists(doc, rows, len(piece)))
     return pa.concat_arrays(found)
 
@@ -173,6 +177,32 @@ def _split(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.join(chosen, on, "left_semi"), rows.join(chosen, on, "left_anti")
 
 
+def _anchor_filter(anchors: DataFrame, n: int) -> FilterSet:
+    """A filter of the ``n`` anchors, built in tasks; the driver receives about nine bits of each."""
+    buckets = 1 << max(0, -(-n // FILTER_ANCHORS) - 1).bit_length()
+    built = build_filters(anchors.select(F.col("anchor").alias("probe"), F.col("anchor").bitwiseAND(F.lit(buckets - 1).cast("long")).alias("bucket")))
+    filters: list[FuseFilter | None] = [None] * buckets
+    for row in built.toLocalIterator():
+        filters[row["bucket"]] = FuseFilter(row["seed"], row["segment"], np.frombuffer(row["slots"], np.uint8))
+    return FilterSet(filters)
+
+
+def _later(windows: DataFrame) -> DataFrame:
+    """The windows that a row with a smaller key holds too.
+
+    The smallest key of a frequent window is sent to every task, and its rows are
+    spread over all tasks of the join that serves the others.
+    """
+    same = ["window", "second"]
+    repeated = windows.groupBy(*same).agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high").checkpoint()
+    places = repeated.agg(F.sum("n")).first()[0] or 0
+    frequent = repeated.where(F.col("n") > places / FREQUENT).select(*same, F.col("low").alias("known"))
+    part = F.when(F.col("known").isNotNull(), F.xxhash64("key", "content", "first")).otherwise(F.lit(0).cast("long"))
+    spread = windows.join(F.broadcast(frequent), same, "left").where("known IS NULL OR known < key").withColumn("part", part)
+    others = repeated.select(*same, "low", F.lit(0).cast("long").alias("part"))
+    return spread.join(others, [*same, "part"], "left").where(F.coalesce("known", "low") < F.col("key"))
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", most_anchors: int = MOST_ANCHORS) -> DataFrame:
     """One row per document: ``n_words``, ``n_removed``, and ``kept_sha256`` of the words left, joined by one space.
 
@@ -183,27 +213,29 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", mos
     """
     checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("content"), F.col(text).alias("text"))
+    # Two hashes with different seeds tell texts apart.
+    same = ["content", "second"]
     known = rows.where(F.col("key").isNotNull() & F.col("text").isNotNull())
-    equal = known.groupBy("content").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    copies = (known.select("key", "content").join(equal, "content").where("low < key")
+    named = known.select("key", "content", F.xxhash64(F.lit(1), F.col("text")).alias("second"))
+    equal = named.groupBy(*same).agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    copies = (named.join(equal, same).where("low < key")
               .select("key", "content").distinct().checkpoint())
     originals = _split(known, copies)[1]
 
     named = originals.select("key", F.explode(_anchors(F.col("text"))).alias("anchor"))
     shared = named.groupBy("anchor").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("anchor")
     shared = shared.checkpoint()
-    if shared.count() <= most_anchors:
-        kept = FuseFilter.build(shared.toArrow()["anchor"].to_numpy().view(np.uint64))
-        places = _windows_by_filter(F.col("text"), docs.sparkSession.sparkContext.broadcast(kept))
+    n_shared = shared.count()
+    if n_shared <= most_anchors:
+        kept = docs.sparkSession.sparkContext.broadcast(_anchor_filter(shared, n_shared))
+        places = _windows_by_filter(F.col("text"), kept)
         windows = originals.select("key", "content", F.explode(places).alias("w"))
     else:
         suspected = named.join(shared, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
         windows = (originals.join(suspected, "key")
                    .select("key", "content", F.explode(_windows_by_list(F.col("text"), F.col("anchors"))).alias("w")))
-    windows = windows.select("key", "content", "w.first", "w.window")
-    earliest = windows.groupBy("window").agg(F.min("key").alias("low"))
-    repeated = (windows.join(earliest, "window").where("low < key")
-                .groupBy("key", "content").agg(F.collect_set("first").alias("firsts")))
+    windows = windows.select("key", "content", "w.first", "w.window", "w.second")
+    repeated = _later(windows).groupBy("key", "content").agg(F.collect_set("first").alias("firsts"))
     marks = repeated.withColumn("copy", F.lit(False)).unionByName(
         copies.withColumn("firsts", F.array().cast("array<int>")).withColumn("copy", F.lit(True))).checkpoint()
 

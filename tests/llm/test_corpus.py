@@ -151,8 +151,10 @@ def test_exact_dedup_equals_grouping_even_with_a_weak_digest(spark, odd_texts, m
         assert {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in rows} == want
 
 
-@pytest.mark.parametrize("most", [0, 1000000])
-def test_repeated_passages_equal_brute_force(spark, odd_texts, most):
+@pytest.mark.parametrize(("most", "frequent", "filter_anchors"), [(0, 1, 1000), (1000000, 1000, 1000000), (1000000, 100, 10)])
+def test_repeated_passages_equal_brute_force(spark, odd_texts, monkeypatch, most, frequent, filter_anchors):
+    monkeypatch.setattr(passages, "FREQUENT", frequent)
+    monkeypatch.setattr(passages, "FILTER_ANCHORS", filter_anchors)
     first, split = {}, [SPACED.findall(t or "") for t in odd_texts]
     for i, w in enumerate(split):
         for s in range(len(w) - 12):

@@ -37,7 +37,8 @@ def labelled_features(docs: DataFrame, labels: DataFrame, label: str, features:
 
     The sample is every labelled document whose hashed key lies below a threshold,
     so it spreads over the whole table and is the same in each run. The driver
-    receives hashed features, at most one number per bucket and document.
+    receives hashed features: a number per bucket and document, and its count unless
+    all counts of the document are one.
     """
     known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col(label).cast("int").alias("_label"))
     share = min(1.0, rows / max(1, known.count()))
@@ -50,7 +51,7 @@ def labelled_features(docs: DataFrame, labels: DataFrame, label: str, features:
             found = features(batch.column(2))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([b for b, _ in found], pa.list_(pa.int32())),
-                 pa.array([c for _, c in found], pa.list_(pa.float32()))], ["key", "label", "buckets", "counts"])
+                 pa.array([None if (c == 1).all() else c for _, c in found], pa.list_(pa.float32()))], ["key", "label", "buckets", "counts"])
 
     sample = (docs.select(F.col(key).alias("_doc"), F.col(text).alias("_text")).join(chosen, F.col("_doc") == F.col("_key"))
               .select(F.col("_doc").cast("string"), "_label", "_text")
@@ -58,4 +59,9 @@ def labelled_features(docs: DataFrame, labels: DataFrame, label: str, features:
     # Rows are taken in the order of their keys without a second copy of the table.
     table = sample.toArrow()
     labels, buckets, counts = table["label"].to_pylist(), table["buckets"], table["counts"]
-    return [(int(labels[i]), np.asarray(buckets[i].values), np.asarray(counts[i].values)) for i in pc.sort_indices(table["key"]).to_pylist()]
+
+    def row(i: int) -> tuple[int, np.ndarray, np.ndarray]:
+        own = np.asarray(buckets[i].values)
+        return int(labels[i]), own, np.asarray(counts[i].values) if counts[i].is_valid else np.broadcast_to(np.float32(1), len(own))
+
+    return [row(i) for i in pc.sort_indices(table["key"]).to_pylist()]

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,13 +37,15 @@ class TreePaths:
     @classmethod
     def read(cls, spark: SparkSession, bundle: ForestBundle) -> TreePaths:
         """The nodes of the saved ``bundle``; their number is bounded by the trees and their depth, not by the data."""
-        forest = bundle.pipeline.stages[1].uid
-        nodes = spark.read.parquet(f"{bundle.saved_path()}/pipeline/stages/1_{forest}/data").select(
-            "treeID", "nodeData.id", F.col("nodeData.split.featureIndex").alias("feature"),
+        def saved(forest: RandomForestClassificationModel) -> DataFrame:
+            return spark.read.parquet(f"{bundle.saved_path()}/pipeline/stages/*_{forest.uid}/data").withColumn("forest", F.lit(forest.uid))
+
+        nodes = reduce(DataFrame.unionByName, map(saved, bundle.forests)).select(
+            F.concat_ws(":", "forest", "treeID").alias("tree"), "nodeData.id", F.col("nodeData.split.featureIndex").alias("feature"),
             F.coalesce(F.get("nodeData.split.leftCategoriesOrThreshold", F.lit(0)), F.lit(0.0)).alias("threshold"),
             F.col("nodeData.leftChild").alias("left"), F.col("nodeData.rightChild").alias("right"), F.col("nodeData.impurityStats").alias("counts"))
-        table = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")]).combine_chunks()
-        tree = table["treeID"].to_numpy()
+        table = nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")]).combine_chunks()
+        tree = table["tree"].to_numpy()
         roots = np.flatnonzero(np.append(True, tree[1:] != tree[:-1]))
         base = np.repeat(roots, np.diff(np.append(roots, len(tree))))
         counts = table["counts"].combine_chunks().flatten().to_numpy().reshape(len(tree), -1)

@@ -43,6 +43,21 @@ def test_refit_gives_same_predictions_in_any_file_layout(spark, data_dir):
     assert model.fit_forest(labelled.coalesce(1), params).predict(test).select(a.columns).exceptAll(a).count() == 0
 
 
+def test_trees_do_not_follow_the_shuffle_setting_and_grow_in_groups(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(model, "TREES_AT_A_TIME", 4)
+    labelled = model.labelled_features(spark, data_dir)
+    params, before, found = model.ForestParams(num_trees=10, max_depth=6), spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in (3, 20):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            bundle = model.fit_forest(labelled, params)
+            assert bundle.n_trees == 10 and [f.getNumTrees for f in bundle.forests] == [4, 4, 2]
+            found.append([tree.toDebugString.split("\n", 1)[1] for forest in bundle.forests for tree in forest.trees])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] and len(set(found[0])) == 10
+
+
 def test_save_and_reload(spark, data_dir):
     rows = scoring.save_and_reload_model(spark, data_dir)
     assert rows.count() > 0 and rows.where(~F.col("same")).count() == 0

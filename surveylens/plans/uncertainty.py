@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from surveylens import spec
 from surveylens.plans.cleaning import clean_for_reports
 from surveylens.plans.reports import MEASURES, PANEL_KEYS, dashboard_panels
+from surveylens.session import partitions_for
 from surveylens.sources import survey_responses
 
 #: Standard errors to each side of a value that cover it in 95 of 100 surveys.
 WIDTH = 1.96
 _MEASURES = MEASURES + ["activity"]
+#: Each row adds to about ten panel values of its person, which one task holds for so many rows at once.
+ROWS_PER_TASK = 100_000
 
 
 def _parts() -> Column:
@@ -46,7 +49,7 @@ def panel_margins(report: DataFrame, person: Column) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), *[F.count(m).alias(f"n_{m}") for m in _MEASURES], *[F.sum(F.col(m).cast("double")).alias(f"sum_{m}") for m in _MEASURES])
     added = [c for c in by_person.columns if c.startswith(("n_", "sum_"))]
     panels = dashboard_panels(by_person.groupBy(*PANEL_KEYS).agg(*[F.sum(c).alias(c) for c in added]))
-    parts = by_person.repartition("person").select("person", F.inline(_parts()))
+    parts = by_person.repartition(partitions_for(report.sparkSession, report.count(), ROWS_PER_TASK), "person").select("person", F.inline(_parts()))
     people = parts.groupBy("person", "panel", "segment", "category").agg(F.sum("n").cast("double").alias("n"), F.sum("total").alias("total"))
     sums = people.groupBy("panel", "segment", "category").agg(
         F.sum("n").cast("long").alias("n_values"), F.count(F.lit(1)).alias("n_people"), F.sum("total").alias("t"),

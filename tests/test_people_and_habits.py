@@ -52,6 +52,13 @@ def test_rows_delivered_twice_change_no_margin(spark, sf001):
     assert once.keys() == twice.keys() and all(twice[k] == pytest.approx(m) for k, m in once.items())
 
 
+def test_more_rows_are_spread_over_more_tasks(spark, sf001, monkeypatch, capsys):
+    monkeypatch.setattr(uncertainty, "ROWS_PER_TASK", 50)
+    n = -(-spark.read.parquet(os.path.join(sf001, "survey_responses.parquet")).count() // 50)
+    uncertainty.dashboard_margins_of_error(spark, sf001).explain()
+    assert n > 8 and f", {n}), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_trailing_reach_stays_within_its_error(spark, sf001, rows):
     by_day = defaultdict(list)
     for r in rows:

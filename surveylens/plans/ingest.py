@@ -93,11 +93,10 @@ def parse_exports(manifest: DataFrame, lines: DataFrame, earlier_headers: DataFr
     n_fields, n_header = F.size("fields"), F.size("header")
     # Written as a difference so the optimizer keeps export_file as the only join key.
     fits = usable & ((n_fields - n_header) == 0)
-    tokens = F.array(*[F.lit(t) for t in spec.MISSING_TOKENS])
     values = []
     for c in spec.SURVEY_ANSWER_COLUMNS:
         v = F.element_at(F.col("fields"), F.array_position(F.col("header"), c).cast("int"))
-        v = F.when(F.array_contains(tokens, v), F.lit(None).cast("string")).otherwise(v)
+        v = F.when(v.isin(*spec.MISSING_TOKENS), F.lit(None).cast("string")).otherwise(v)
         if c in spec.SURVEY_NUMERIC_COLUMNS:
             v = number_or_null(v)
         values.append(v.alias(c))

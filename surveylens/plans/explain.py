@@ -8,75 +8,28 @@ all trees, the share at the roots plus all credits is the forest's probability.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveylens.plans.features import apply_scaler
+from surveylens.operators.forest import matrix
+from surveylens.plans.features import scaled_columns
 from surveylens.plans.model import ForestBundle
 from surveylens.plans.requests import encode_requests, validated
 from surveylens.plans.scoring import saved_model
 from surveylens.sources import score_requests as read_requests
 
 
-@dataclass(frozen=True)
-class TreePaths:
-    """All nodes of a forest in a row: the feature asked about (-1 in a leaf), its threshold, the children and the share of each class."""
-
-    roots: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    children: np.ndarray
-    share: np.ndarray
-
-    @classmethod
-    def read(cls, spark: SparkSession, bundle: ForestBundle) -> TreePaths:
-        """The nodes of the saved ``bundle``; their number is bounded by the trees and their depth, not by the data."""
-        def saved(forest: RandomForestClassificationModel) -> DataFrame:
-            return spark.read.parquet(f"{bundle.saved_path()}/pipeline/stages/*_{forest.uid}/data").withColumn("forest", F.lit(forest.uid))
-
-        nodes = reduce(DataFrame.unionByName, map(saved, bundle.forests)).select(
-            F.concat_ws(":", "forest", "treeID").alias("tree"), "nodeData.id", F.col("nodeData.split.featureIndex").alias("feature"),
-            F.coalesce(F.get("nodeData.split.leftCategoriesOrThreshold", F.lit(0)), F.lit(0.0)).alias("threshold"),
-            F.col("nodeData.leftChild").alias("left"), F.col("nodeData.rightChild").alias("right"), F.col("nodeData.impurityStats").alias("counts"))
-        table = nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")]).combine_chunks()
-        tree = table["tree"].to_numpy()
-        roots = np.flatnonzero(np.append(True, tree[1:] != tree[:-1]))
-        base = np.repeat(roots, np.diff(np.append(roots, len(tree))))
-        counts = table["counts"].combine_chunks().flatten().to_numpy().reshape(len(tree), -1)
-        return cls(roots, table["feature"].to_numpy(), table["threshold"].to_numpy(),
-                   np.stack([table["left"].to_numpy() + base, table["right"].to_numpy() + base]), counts / counts.sum(axis=1, keepdims=True))
-
-    def explain(self, values: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The base of each row's ``label`` (a class number) and the contribution of each feature to its probability."""
-        rows = np.arange(len(values))
-        base, given = np.zeros(len(values)), np.zeros(values.shape)
-        for root in self.roots:
-            base += self.share[root, label]
-            at, going = np.full(len(values), root), rows
-            while len(going := going[self.feature[at[going]] >= 0]):
-                node = at[going]
-                asked = self.feature[node]
-                then = self.children[(values[going, asked] > self.threshold[node]).astype(int), node]
-                given[going, asked] += self.share[then, label[going]] - self.share[node, label[going]]
-                at[going] = then
-        return base / len(self.roots), given / len(self.roots)
-
-
-def explanation_column(spark: SparkSession, paths: TreePaths, values: Column, label: Column) -> Column:
+def explanation_column(bundle: ForestBundle, values: Column, label: Column) -> Column:
     """A struct of ``base`` and ``contributions`` for an array of scaled features and a class number."""
-    shared = spark.sparkContext.broadcast(paths)
+    shared = bundle.shared_walker
 
     @F.arrow_udf("struct<base:double,contributions:array<double>>")
     def explain(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for features, number in parts:
-            table = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
-            base, given = shared.value.explain(table, number.to_numpy(zero_copy_only=False))
+            base, given = shared.value.explain(matrix(features), number.to_numpy(zero_copy_only=False))
             offsets = np.arange(len(given) + 1, dtype=np.int32) * given.shape[1]
             yield pa.StructArray.from_arrays([pa.array(base), pa.ListArray.from_arrays(offsets, given.ravel())], ["base", "contributions"])
 
@@ -87,10 +40,9 @@ def explain_levels(features: DataFrame, bundle: ForestBundle, key: str) -> DataF
     """One row per row of ``features`` and model feature: the predicted level, its probability and the feature's part in it."""
     order = bundle.feature_order
     scored = bundle.predict(features.select(key, *order), "predicted_level", "probability")
-    scaled = apply_scaler(scored, bundle.stats, order)
+    values = F.array(*scaled_columns(bundle.stats, order).values())
     number = (F.array_position(F.array(*map(F.lit, bundle.labels)), F.col("predicted_level")) - 1).cast("int")
-    found = scaled.select(key, "predicted_level", "probability", explanation_column(
-        features.sparkSession, TreePaths.read(features.sparkSession, bundle), F.array(*order), number).alias("_found"))
+    found = scored.select(key, "predicted_level", "probability", explanation_column(bundle, values, number).alias("_found"))
     parts = found.select(key, "predicted_level", "probability", F.col("_found.base").alias("base"), F.posexplode("_found.contributions").alias("_at", "contribution"))
     return parts.select(key, F.get(F.array(*map(F.lit, order)), F.col("_at")).alias("feature"), (F.col("_at") + 1).alias("position"),
                         "predicted_level", "probability", "base", "contribution")

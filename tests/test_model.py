@@ -58,6 +58,25 @@ def test_trees_do_not_follow_the_shuffle_setting_and_grow_in_groups(spark, data_
     assert found[0] == found[1] and len(set(found[0])) == 10
 
 
+def test_a_forest_cut_off_is_the_one_of_that_depth(spark, data_dir):
+    labelled = model.labelled_features(spark, data_dir)
+    deep, shallow = (model.fit_forest(labelled, model.ForestParams(num_trees=5, max_depth=depth)) for depth in (7, 3))
+    found = [[tree.toDebugString for tree in bundle.trees] for bundle in (deep.cut(3), shallow)]
+    assert found[0] == found[1] and max(int(tree.depth.max()) for tree in deep.trees) == 7
+
+
+def test_a_sheet_delivered_very_often_is_drawn_as_often(spark):
+    """Made-up rows: 3,000 copies of one sheet and 3,000 different ones, which its age tells apart."""
+    columns = {c: F.lit(0.0) for c in spec.FEATURE_ORDER}
+    rows = spark.range(6000).select(F.greatest(F.col("id") - 2999, F.lit(0)).alias("response_id"), F.lit(1).alias("revision"), F.lit(False).alias("is_test")).select(
+        "*", *[(F.when(F.col("response_id") == 0, 20.0).otherwise(40.0) if c == "age" else v).alias(c) for c, v in columns.items()],
+        F.when(F.col("response_id") == 0, "a").otherwise("b").alias("label"))
+    bundle = model.fit_forest(rows, model.ForestParams(num_trees=8, max_depth=2, features_per_split="all"))
+    drawn = [tree.counts[0] for tree in bundle.trees]
+    assert all(abs(n - 3000) < 300 for counts in drawn for n in counts) and len({tuple(counts) for counts in drawn}) == 8
+    assert bundle.predict(rows).where("predicted <> label").count() == 0
+
+
 def test_save_and_reload(spark, data_dir):
     rows = scoring.save_and_reload_model(spark, data_dir)
     assert rows.count() > 0 and rows.where(~F.col("same")).count() == 0

@@ -77,6 +77,19 @@ def test_a_sheet_delivered_very_often_is_drawn_as_often(spark):
     assert bundle.predict(rows).where("predicted <> label").count() == 0
 
 
+def test_a_fit_reads_its_rows_once(spark, data_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    labelled = model.labelled_features(spark, data_dir).where("not is_test").limit(2000).localCheckpoint()
+    model.fit_forest(labelled.mapInArrow(counted, labelled.schema), model.ForestParams(num_trees=3, max_depth=3))
+    assert read.value == 2000
+
+
 def test_save_and_reload(spark, data_dir):
     rows = scoring.save_and_reload_model(spark, data_dir)
     assert rows.count() > 0 and rows.where(~F.col("same")).count() == 0

@@ -77,7 +77,12 @@ def test_a_sheet_delivered_very_often_is_drawn_as_often(spark):
     assert bundle.predict(rows).where("predicted <> label").count() == 0
 
 
-def test_a_fit_reads_its_rows_once(spark, data_dir):
+def _shuffle_files(spark) -> set[str]:
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {name for folder in folders for _, _, names in os.walk(folder) for name in names if name.startswith("shuffle_") and name.endswith(".data")}
+
+
+def test_a_fit_reads_its_rows_once_and_levels_leave_no_shuffle_files(spark, data_dir):
     read = spark.sparkContext.accumulator(0)
 
     def counted(batches):
@@ -86,8 +91,13 @@ def test_a_fit_reads_its_rows_once(spark, data_dir):
             yield batch
 
     labelled = model.labelled_features(spark, data_dir).where("not is_test").limit(2000).localCheckpoint()
+    before, setting = _shuffle_files(spark), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    asked = spark.conf.get(setting, None)
     model.fit_forest(labelled.mapInArrow(counted, labelled.schema), model.ForestParams(num_trees=3, max_depth=3))
     assert read.value == 2000
+    # Those of the rows that the fit keeps may stay: they belong to two shuffles at most.
+    assert len({name.split("_")[1] for name in _shuffle_files(spark) - before}) <= 2
+    assert spark.conf.get(setting, None) == asked
 
 
 def test_save_and_reload(spark, data_dir):
